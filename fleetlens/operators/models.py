@@ -8,8 +8,6 @@ whole-stage codegen.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -171,27 +169,6 @@ def _complete(df: DataFrame) -> Column:
     return cond
 
 
-def _invert_groups(stats: pd.DataFrame) -> pd.DataFrame:
-    """Pseudo-inverse of each group's covariance matrix (one row per group)."""
-    out = []
-    p = len(MEASURES)
-    for _, row in stats.iterrows():
-        cov = np.empty((p, p))
-        for i in range(p):
-            for j in range(p):
-                a, b = sorted((i, j))
-                cov[i, j] = row[f"c{a}{b}"]
-        scale = np.trace(cov) / p if np.isfinite(cov).all() and np.trace(cov) > 0 else 1.0
-        inv = np.linalg.pinv(cov + np.eye(p) * scale * 1e-9)
-        rec = {"_group": row["_group"]}
-        for i in range(p):
-            for j in range(p):
-                rec[f"i{i}{j}"] = float(inv[i, j])
-        out.append(rec)
-    cols = ["_group"] + [f"i{i}{j}" for i in range(p) for j in range(p)]
-    return pd.DataFrame(out, columns=cols)
-
-
 def anomaly_scores(silver: DataFrame, by: str = "server_type", min_readings: int = 30) -> DataFrame:
     """Squared Mahalanobis distance of each reading from its group's normal five-measure profile.
 
@@ -211,7 +188,24 @@ def anomaly_scores(silver: DataFrame, by: str = "server_type", min_readings: int
         [T.StructField("_group", T.StringType())]
         + [T.StructField(f"i{i}{j}", T.DoubleType()) for i in range(p) for j in range(p)]
     )
-    inverses = stats.drop("_n").mapInPandas(lambda it: (_invert_groups(df) for df in it), inv_schema)
+    def invert(batches):
+        # Defined here so the task receives the code itself and needs no package import.
+        import numpy as np
+        import pandas as pd
+
+        cols = ["_group"] + [f"i{i}{j}" for i in range(p) for j in range(p)]
+        for stats_pdf in batches:
+            out = []
+            for _, row in stats_pdf.iterrows():
+                cov = np.array([[row[f"c{min(i, j)}{max(i, j)}"] for j in range(p)] for i in range(p)], dtype=float)
+                scale = np.trace(cov) / p if np.isfinite(cov).all() and np.trace(cov) > 0 else 1.0
+                inv = np.linalg.pinv(cov + np.eye(p) * scale * 1e-9)
+                rec = {"_group": row["_group"]}
+                rec.update({f"i{i}{j}": float(inv[i, j]) for i in range(p) for j in range(p)})
+                out.append(rec)
+            yield pd.DataFrame(out, columns=cols)
+
+    inverses = stats.drop("_n").mapInPandas(invert, inv_schema)
     model = stats.select("_group", *[f"mu{i}" for i in range(p)]).join(inverses, "_group")
     readings = silver.withColumn("_group", F.coalesce(F.col(by), F.lit(NULL_GROUP)))
     scored = join_small(readings, model, "_group", "left")
