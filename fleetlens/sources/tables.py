@@ -17,6 +17,22 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has task slots.
+
+    A table stored as one large row group is read by a single task, which would then do
+    all the per-row work alone. Such a scan is repartitioned round-robin across the slots.
+    Large tables arrive in many splits, and for them this is a no-op, so no shuffle is
+    added where the scan is already parallel.
+    """
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Scan a table by name with its declared schema, restoring the declared column order."""
     schema = schema or schemas.TABLE_SCHEMAS.get(name)
@@ -29,6 +45,12 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     return df
 
 
+def read_input(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Scan an input table for CPU-heavy per-row work (such as JSON decoding), spread over
+    the task slots when it arrives in few splits."""
+    return spread(read_table(spark, root, name, schema))
+
+
 def read_bronze(spark: SparkSession, root: str, name: str = schemas.BRONZE_TABLE) -> DataFrame:
     return read_table(spark, root, name, schemas.BRONZE)
 
@@ -59,6 +81,23 @@ def replace_partitions(df: DataFrame, root: str, name: str, partition_by: str =
     return path
 
 
+def write_concurrently(writes) -> None:
+    """Run independent table writes as concurrent Spark jobs and wait for all of them.
+
+    The gold tables all read the same stored silver and do not depend on each other;
+    submitting them together lets the scheduler fill the cluster while one job's last
+    tasks finish. The first failure is raised after every write has ended.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    writes = list(writes)
+    with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+        futures = [pool.submit(w) for w in writes]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+
+
 def append_table(df: DataFrame, root: str, name: str) -> str:
     """Append rows as new files; files already stored are never rewritten."""
     path = table_path(root, name)
