@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import messages as M
-from fleetlens.functions.timecols import utc_hour_start, utc_minute
+from fleetlens.functions.timecols import utc_date, utc_hour_start, utc_minute
 from fleetlens.operators.silver import run_time
 from fleetlens.schemas import BRONZE_COLUMNS, IDENTITY, MEASURES
 
@@ -49,6 +49,19 @@ def dead_letters(messages: DataFrame) -> DataFrame:
     return classify(messages).where(F.col("reason").isNotNull()).select("message_id", "publish_time", "data", "reason")
 
 
+def dead_letter_reasons(messages: DataFrame) -> DataFrame:
+    """Dead-lettered deliveries per UTC publish date and kind of failure.
+
+    The kind is the reason up to any colon, so every unknown field name counts as one
+    kind; a rise in one kind points at an agent or encoder change.
+    """
+    dead = dead_letters(messages)
+    return dead.groupBy(
+        utc_date("publish_time").alias("publish_date"),
+        F.split(F.col("reason"), ":")[0].alias("reason_kind"),
+    ).agg(F.count(F.lit(1)).alias("deliveries"), F.count_distinct("message_id").alias("messages"))
+
+
 def stamp_ingest_time(df: DataFrame, now=None) -> DataFrame:
     """Set ``ingest_timestamp`` to the processing time, overwriting any value carried along."""
     return df.withColumn("ingest_timestamp", run_time(now))

@@ -113,3 +113,12 @@ def test_encoded_timestamp_has_six_fraction_digits(spark):
     value = messages.encode_readings(spark.createDataFrame(row, schemas.BRONZE)).first().value
     assert '"timestamp":"2026-03-01T01:02:03.000000"' in value
     assert "memory_usage" not in value
+
+
+def test_dead_letter_reason_counts_add_up(spark, data_dir):
+    topic = spark.read.schema(schemas.MESSAGES).parquet(f"{data_dir}/odd/metric_messages.parquet")
+    counts = messages.dead_letter_reasons(topic)
+    total = counts.agg(F.sum("deliveries")).first()[0]
+    assert total == messages.dead_letters(topic).count()
+    kinds = {r.reason_kind for r in counts.collect()}
+    assert "unknown field" in kinds and all(":" not in k for k in kinds)
