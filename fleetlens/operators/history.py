@@ -77,3 +77,37 @@ def daily_fleet(health: DataFrame) -> DataFrame:
         F.count_if(s >= 80).alias("green"),
         F.count_if(s.isNull()).alias("null_scores"),
     )
+
+
+def location_health_spread(health: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per location and date: how health scores spread across the identities there.
+
+    Minimum, approximate quartiles and maximum of the non-null scores, with the counts of
+    identities, scored identities and distinct servers. Quartiles come from a mergeable
+    sketch, so a location holding most of the fleet is still summarised in one pass.
+    """
+    s = F.col("server_health_score")
+    q = F.percentile_approx(s, [0.25, 0.5, 0.75], accuracy)
+    return (
+        health.groupBy("location", "metric_date")
+        .agg(
+            F.count(F.lit(1)).alias("health_rows"),
+            F.count(s).alias("scored_rows"),
+            F.count_distinct("server_id").alias("servers"),
+            F.min(s).alias("min_score"),
+            q.alias("_q"),
+            F.max(s).alias("max_score"),
+        )
+        .select(
+            "location",
+            "metric_date",
+            "health_rows",
+            "scored_rows",
+            "servers",
+            "min_score",
+            F.col("_q")[0].alias("q1_score"),
+            F.col("_q")[1].alias("median_score"),
+            F.col("_q")[2].alias("q3_score"),
+            "max_score",
+        )
+    )

@@ -31,6 +31,10 @@ def daily_fleet_summary(spark: SparkSession, root: str) -> DataFrame:
     return history.daily_fleet(gold.health_summary(silver_table(spark, root)))
 
 
+def location_health_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return history.location_health_spread(gold.health_summary(silver_table(spark, root)))
+
+
 def _stored_health(spark: SparkSession, root: str) -> DataFrame:
     """The health table written once to the shared folder, so each request step reads it cheaply."""
     return materialize(gold.health_summary(silver_table(spark, root)))

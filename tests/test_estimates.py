@@ -141,3 +141,21 @@ def test_risk_model_scores_latest_day(silver):
     ).count()
     assert len(out) == expected
     assert all(0.0 <= r.risk_probability <= 1.0 for r in out)
+
+
+def test_location_health_spread_bounds(silver):
+    from fleetlens.operators.history import location_health_spread
+
+    health = gold.health_summary(silver)
+    rows = location_health_spread(health).collect()
+    exact = defaultdict(list)
+    for r in health.select("location", "metric_date", "server_health_score").collect():
+        exact[(r.location, r.metric_date)].append(r.server_health_score)
+    assert {(r.location, r.metric_date) for r in rows} == set(exact)
+    for r in rows:
+        scores = [s for s in exact[(r.location, r.metric_date)] if s is not None]
+        assert r.health_rows == len(exact[(r.location, r.metric_date)]) and r.scored_rows == len(scores)
+        if scores:
+            assert r.min_score == min(scores) and r.max_score == max(scores)
+            assert r.min_score <= r.q1_score <= r.median_score <= r.q3_score <= r.max_score
+            assert _rank_ok(scores, r.median_score, 0.5)
