@@ -16,7 +16,12 @@ from fleetlens.schemas import BRONZE_COLUMNS, IDENTITY, MEASURES
 
 
 def classify(messages: DataFrame) -> DataFrame:
-    """Every delivery with its decoded fields and a ``reason`` (null when it decodes)."""
+    """Every delivery with its decoded fields and a ``reason`` (null when it decodes).
+
+    The body is parsed once per delivery. The decoded fields leave through ``inline`` of a
+    one-element array, which the optimizer does not inline into later filters, so routing
+    on ``reason`` does not parse the body a second time.
+    """
     text = M.body_text(F.col("data"))
     staged = messages.select(
         "message_id",
@@ -25,16 +30,13 @@ def classify(messages: DataFrame) -> DataFrame:
         "data",
         text.alias("_text"),
     ).select("*", M.parse_body(F.col("_text")).alias("_body"), M.body_keys(F.col("_text")).alias("_keys"))
-    return staged.select(
-        "message_id",
-        "publish_time",
-        "attr_server_id",
-        "data",
+    decoded = F.struct(
         M.dead_letter_reason(F.col("_text"), F.col("_body"), F.col("_keys")).alias("reason"),
         M.parse_timestamp(F.col("_body.timestamp")).alias("timestamp"),
         *[F.col(f"_body.{c}").alias(c) for c in IDENTITY],
         *[F.col(f"_body.{c}").alias(c) for c in MEASURES],
     )
+    return staged.select("message_id", "publish_time", "attr_server_id", "data", F.inline(F.array(decoded)))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
