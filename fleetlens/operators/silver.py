@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import rules
 from fleetlens.functions.timecols import utc_date, utc_hour
-from fleetlens.schemas import BRONZE_COLUMNS, IDENTITY, MEASURES, SILVER_COLUMNS
+from fleetlens.schemas import BRONZE_COLUMNS, MEASURES, SILVER_COLUMNS
 
 
 def run_time(now: dt.datetime | None = None) -> Column:
@@ -52,23 +52,33 @@ def normalize_timestamps(df: DataFrame) -> DataFrame:
     return out
 
 
+def processing_delay(df: DataFrame) -> DataFrame:
+    """Add ``processing_delay_ms``: whole milliseconds from event to ingest time (may be negative)."""
+    return df.withColumn("processing_delay_ms", rules.processing_delay_ms())
+
+
+def flag_high_utilization(df: DataFrame, threshold: float = rules.HIGH_UTILIZATION_THRESHOLD) -> DataFrame:
+    """Add ``is_high_utilization``: CPU or memory strictly above ``threshold``; never null."""
+    return df.withColumn("is_high_utilization", rules.high_utilization(threshold=threshold))
+
+
+def calendar_parts(df: DataFrame) -> DataFrame:
+    """Add the UTC ``metric_date`` and ``hour_of_day`` (0-23) of the event time."""
+    return df.withColumns({"metric_date": utc_date("timestamp"), "hour_of_day": utc_hour("timestamp")})
+
+
+def audit_stamp(df: DataFrame, column: str, now: dt.datetime | None = None) -> DataFrame:
+    """Add the build time (one value for the whole query) under ``column``."""
+    return df.withColumn(column, run_time(now))
+
+
 def enrich(df: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """Add delay, utilisation flag, UTC date and hour, and the audit stamp in silver order."""
-    return df.select(
-        *IDENTITY,
-        "timestamp",
-        *MEASURES,
-        rules.processing_delay_ms().alias("processing_delay_ms"),
-        rules.high_utilization().alias("is_high_utilization"),
-        utc_date("timestamp").alias("metric_date"),
-        utc_hour("timestamp").alias("hour_of_day"),
-        "ingest_timestamp",
-        run_time(now).alias("silver_processing_timestamp"),
-    )
+    out = audit_stamp(calendar_parts(flag_high_utilization(processing_delay(df))), "silver_processing_timestamp", now)
+    return out.select(*SILVER_COLUMNS)
 
 
 def silver_readings(bronze: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """The whole silver table from bronze rows: one filter and one projection, no shuffle."""
     bronze = normalize_timestamps(bronze.select(*BRONZE_COLUMNS))
-    out = enrich(bronze.where(rules.silver_keep()), now)
-    return out.select(*SILVER_COLUMNS)
+    return enrich(filter_valid_ranges(require_keys(bronze)), now)
