@@ -55,6 +55,8 @@ def decode(data: bytes):
             return None, "measure"
     for name in IDENTITY:
         v = obj.get(name)
+        if isinstance(v, (bool, dict, list)):
+            return None, "identity"
         out[name] = v if v is None or isinstance(v, str) else json.dumps(v)
     ts = obj.get("timestamp")
     if ts is None:

@@ -38,6 +38,11 @@ BODIES = [
     b"{'cpu_usage': 1}",
     b'{"cpu_usage": 1',
     b'{"server_name": "web\xff\xfe"}',
+    b'{"server_type": true}',
+    b'{"location": {"region": "eu"}}',
+    b'{"server_id": ["a"]}',
+    b'{"server_name": 12.5}',
+    b'{"cpu_usage": true}',
 ]
 
 
