@@ -43,6 +43,8 @@ BODIES = [
     b'{"server_id": ["a"]}',
     b'{"server_name": 12.5}',
     b'{"cpu_usage": true}',
+    b'{"disk_io": "Infinity"}',
+    b'{"network_in": "-NaN"}',
 ]
 
 
