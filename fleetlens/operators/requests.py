@@ -8,6 +8,12 @@ sorted, de-duplicated lists). Each selection is expanded to the concrete
 those on equality (null-safe), so no request ever scans a whole day row by row and a
 popular selection is computed once. Results are joined back to the requests; the
 per-selection result is broadcast only after its size is checked.
+
+Two reductions keep the join small while staying exact. A selection's slice is a union
+of disjoint (date, type, location) groups, so its k least healthy rows are among the k
+least healthy of each group: only those candidates are joined. Means and sums of a slice
+are combined from per-group partial sums and counts, so profiles join one row per group
+and hour instead of one per server.
 """
 
 from __future__ import annotations
@@ -63,9 +69,17 @@ def _per_request(resolved: DataFrame, per_selection: DataFrame) -> DataFrame:
     return join_small(resolved, per_selection, SELECTION, "inner").drop("_types", "_locations")
 
 
+GROUP = ["metric_date", "server_type", "location"]
+
+
+def _candidates(health: DataFrame, k: int) -> DataFrame:
+    """The k least healthy rows of every (date, type, location) group."""
+    return top_k_per_group(health, GROUP, reports.worst_order(), k).drop("rank")
+
+
 def worst_per_request(requests: DataFrame, health: DataFrame, k: int = 20) -> DataFrame:
     resolved = resolve_requests(requests, reports.latest_date(health))
-    sliced = slice_rows(health, _selections(resolved))
+    sliced = slice_rows(_candidates(health, k), _selections(resolved))
     ranked = top_k_per_group(sliced, SELECTION, reports.worst_order(), k).select(
         *SELECTION,
         "rank",
@@ -89,7 +103,7 @@ def worst_per_request(requests: DataFrame, health: DataFrame, k: int = 20) -> Da
 
 def kpis_per_request(requests: DataFrame, health: DataFrame, k: int = 20) -> DataFrame:
     resolved = resolve_requests(requests, reports.latest_date(health))
-    sliced = slice_rows(health, _selections(resolved))
+    sliced = slice_rows(_candidates(health, k), _selections(resolved))
     ranked = top_k_per_group(sliced, SELECTION, reports.worst_order(), k)
     kpis = ranked.groupBy(*SELECTION).agg(
         F.avg("server_health_score").alias("avg_health_score"),
@@ -115,10 +129,37 @@ def resolution(requests: DataFrame, health: DataFrame) -> DataFrame:
     )
 
 
+def _mean(total: str, count: str) -> Column:
+    return F.when(F.sum(count) > 0, F.sum(total) / F.sum(count))
+
+
+def _total(total: str, count: str) -> Column:
+    return F.when(F.sum(count) > 0, F.sum(total))
+
+
 def hourly_profile_per_request(requests: DataFrame, hourly: DataFrame, default_date: Column) -> DataFrame:
     resolved = resolve_requests(requests, default_date)
-    sliced = slice_rows(hourly, _selections(resolved))
-    profile = reports.hourly_profile(sliced, extra_keys=SELECTION)
+    partial = hourly.groupBy(*GROUP, "hour_of_day").agg(
+        *[
+            agg
+            for src, name in (
+                ("avg_cpu_usage", "cpu"),
+                ("avg_memory_usage", "memory"),
+                ("avg_disk_io", "disk"),
+                ("total_network_in", "net_in"),
+                ("total_network_out", "net_out"),
+            )
+            for agg in (F.sum(src).alias(f"_s_{name}"), F.count(src).alias(f"_n_{name}"))
+        ]
+    )
+    sliced = slice_rows(partial, _selections(resolved))
+    profile = sliced.groupBy(*SELECTION, "server_type", "hour_of_day").agg(
+        _mean("_s_cpu", "_n_cpu").alias("avg_cpu"),
+        _mean("_s_memory", "_n_memory").alias("avg_memory"),
+        _mean("_s_disk", "_n_disk").alias("avg_disk_io"),
+        _total("_s_net_in", "_n_net_in").alias("total_net_in"),
+        _total("_s_net_out", "_n_net_out").alias("total_net_out"),
+    )
     return _per_request(resolved, profile).select(
         "request_id", "server_type", "hour_of_day", "avg_cpu", "avg_memory", "avg_disk_io", "total_net_in", "total_net_out"
     )
