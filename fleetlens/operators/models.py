@@ -158,9 +158,6 @@ def cpu_forecast(silver: DataFrame, grid=SHRINKAGE_GRID) -> DataFrame:
 # chi-square distribution with five degrees of freedom.
 CHI2_5DOF_999 = 20.515
 
-# Group label standing for a null grouping value, so null forms its own group in joins.
-NULL_GROUP = "\u0000null"
-
 
 def _complete(df: DataFrame) -> Column:
     cond = F.lit(True)
@@ -178,22 +175,24 @@ def anomaly_scores(silver: DataFrame, by: str = "server_type", min_readings: int
     than ``min_readings`` complete readings, get a null score.
     """
     p = len(MEASURES)
-    complete = silver.where(_complete(silver)).withColumn("_group", F.coalesce(F.col(by), F.lit(NULL_GROUP)))
+    complete = silver.where(_complete(silver)).withColumn("_group", F.col(by))
     aggs = [F.count(F.lit(1)).alias("_n")] + [F.avg(m).alias(f"mu{i}") for i, m in enumerate(MEASURES)]
     for i in range(p):
         for j in range(i, p):
             aggs.append(F.covar_samp(MEASURES[i], MEASURES[j]).alias(f"c{i}{j}"))
-    stats = materialize(complete.groupBy("_group").agg(*aggs).where(F.col("_n") >= min_readings))
+    stats = complete.groupBy("_group").agg(*aggs).where(F.col("_n") >= min_readings)
     inv_schema = T.StructType(
         [T.StructField("_group", T.StringType())]
+        + [T.StructField(f"mu{i}", T.DoubleType()) for i in range(p)]
         + [T.StructField(f"i{i}{j}", T.DoubleType()) for i in range(p) for j in range(p)]
     )
+
     def invert(batches):
         # Defined here so the task receives the code itself and needs no package import.
         import numpy as np
         import pandas as pd
 
-        cols = ["_group"] + [f"i{i}{j}" for i in range(p) for j in range(p)]
+        cols = ["_group"] + [f"mu{i}" for i in range(p)] + [f"i{i}{j}" for i in range(p) for j in range(p)]
         for stats_pdf in batches:
             out = []
             for _, row in stats_pdf.iterrows():
@@ -201,14 +200,14 @@ def anomaly_scores(silver: DataFrame, by: str = "server_type", min_readings: int
                 scale = np.trace(cov) / p if np.isfinite(cov).all() and np.trace(cov) > 0 else 1.0
                 inv = np.linalg.pinv(cov + np.eye(p) * scale * 1e-9)
                 rec = {"_group": row["_group"]}
+                rec.update({f"mu{i}": float(row[f"mu{i}"]) for i in range(p)})
                 rec.update({f"i{i}{j}": float(inv[i, j]) for i in range(p) for j in range(p)})
                 out.append(rec)
             yield pd.DataFrame(out, columns=cols)
 
-    inverses = stats.drop("_n").mapInPandas(invert, inv_schema)
-    model = stats.select("_group", *[f"mu{i}" for i in range(p)]).join(inverses, "_group")
-    readings = silver.withColumn("_group", F.coalesce(F.col(by), F.lit(NULL_GROUP)))
-    scored = join_small(readings, model, "_group", "left")
+    model = stats.drop("_n").mapInPandas(invert, inv_schema)
+    model = model.withColumnRenamed("_group", "_model_group")
+    scored = join_small(silver, model, [silver[by].eqNullSafe(F.col("_model_group"))], "left")
     dev = [F.col(m) - F.col(f"mu{i}") for i, m in enumerate(MEASURES)]
     quad = sum((dev[i] * F.col(f"i{i}{j}") * dev[j] for i in range(p) for j in range(p)), F.lit(0.0))
     score = F.when(_complete(silver) & F.col("mu0").isNotNull(), quad)
