@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import rules
 from fleetlens.functions.timecols import utc_date
-from fleetlens.schemas import BRONZE_COLUMNS, MEASURES
+from fleetlens.schemas import BRONZE_COLUMNS
 
 MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
@@ -103,6 +103,3 @@ def negative_delay_servers(silver: DataFrame) -> DataFrame:
         .withColumn("negative_share", F.col("negative_rows") / F.col("readings"))
     )
 
-
-def rejected_measure_columns() -> list[str]:
-    return list(MEASURES)

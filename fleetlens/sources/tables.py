@@ -96,10 +96,3 @@ def write_concurrently(writes) -> None:
     errors = [f.exception() for f in futures if f.exception() is not None]
     if errors:
         raise errors[0]
-
-
-def append_table(df: DataFrame, root: str, name: str) -> str:
-    """Append rows as new files; files already stored are never rewritten."""
-    path = table_path(root, name)
-    df.write.mode("append").parquet(path)
-    return path
