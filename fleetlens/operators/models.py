@@ -12,7 +12,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -233,13 +233,8 @@ RISK_FEATURES = [
 ]
 
 
-def risk_model(health: DataFrame, share: float = 5.0, threshold: float = 0.5) -> DataFrame:
-    """Probability that an identity spends at least ``share`` percent of tomorrow flagged.
-
-    Pairs of consecutive days of one identity train a logistic regression on today's
-    health figures; the latest day's rows are scored for the day after. The model is
-    fitted by Spark ML over the distributed pairs.
-    """
+def _risk_pairs(health: DataFrame, share: float) -> tuple[DataFrame, DataFrame]:
+    """Today's features with tomorrow's label for every identity seen on consecutive days."""
     usable = health.where(F.col("avg_daily_cpu").isNotNull() & F.col("avg_daily_memory").isNotNull())
     today = usable.select(*IDENTITY, "metric_date", *RISK_FEATURES)
     tomorrow = usable.select(
@@ -249,20 +244,36 @@ def risk_model(health: DataFrame, share: float = 5.0, threshold: float = 0.5) ->
     )
     keys = [today[c].eqNullSafe(tomorrow[c]) for c in IDENTITY] + [today["metric_date"] == tomorrow["metric_date"]]
     pairs = today.join(tomorrow, keys, "inner").select(*[today[c] for c in today.columns], "label")
-    assembler = VectorAssembler(inputCols=RISK_FEATURES, outputCol="features", handleInvalid="skip")
-    latest = usable.select(F.max("metric_date")).scalar()
+    return today, pairs
+
+
+ASSEMBLER = VectorAssembler(inputCols=RISK_FEATURES, outputCol="features", handleInvalid="skip")
+
+
+def _fit(train: DataFrame):
+    """A logistic regression, or the constant base rate when only one label occurs."""
+    labels = train.agg(F.countDistinct("label").alias("k"), F.avg("label").alias("rate")).first()
+    if labels["k"] < 2:
+        rate = float(labels["rate"]) if labels["rate"] is not None else 0.0
+        return lambda df: df.withColumn("risk_probability", F.lit(rate))
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01).fit(train)
+    return lambda df: model.transform(ASSEMBLER.transform(df)).withColumn(
+        "risk_probability", vector_to_array(F.col("probability"))[1]
+    )
+
+
+def risk_model(health: DataFrame, share: float = 5.0, threshold: float = 0.5) -> DataFrame:
+    """Probability that an identity spends at least ``share`` percent of tomorrow flagged.
+
+    Pairs of consecutive days of one identity train a logistic regression on today's
+    health figures; the latest day's rows are scored for the day after. The model is
+    fitted by Spark ML over the distributed pairs.
+    """
+    today, pairs = _risk_pairs(health, share)
+    latest = today.select(F.max("metric_date")).scalar()
     current = today.where(F.col("metric_date") == latest)
-    train = materialize(assembler.transform(pairs))
-    labels = train.agg(F.countDistinct("label").alias("k")).first()["k"]
-    if labels < 2:
-        constant = train.agg(F.avg("label")).first()[0]
-        prob = F.lit(float(constant) if constant is not None else 0.0)
-        scored = current.withColumn("risk_probability", prob)
-    else:
-        model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01).fit(train)
-        out = model.transform(assembler.transform(current))
-        scored = out.withColumn("risk_probability", vector_to_array(F.col("probability"))[1])
-    return scored.select(
+    score = _fit(materialize(ASSEMBLER.transform(pairs)))
+    return score(current).select(
         *IDENTITY,
         "metric_date",
         F.date_add("metric_date", 1).alias("predicted_date"),
@@ -270,3 +281,38 @@ def risk_model(health: DataFrame, share: float = 5.0, threshold: float = 0.5) ->
         "risk_probability",
         (F.col("risk_probability") >= threshold).alias("at_risk"),
     )
+
+
+def risk_model_holdout(health: DataFrame, share: float = 5.0) -> DataFrame:
+    """Held-out quality of the risk model: train on earlier day pairs, test on the last one.
+
+    Returns one row: the test date, its pairs and positives, the area under the ROC curve
+    (the share of positive-negative pairs the model orders correctly, ties counting half)
+    and the Brier scores of the model and of the training base rate.
+    """
+    _, pairs = _risk_pairs(health, share)
+    last = pairs.select(F.max("metric_date")).scalar()
+    train = materialize(ASSEMBLER.transform(pairs.where(F.col("metric_date") < last)))
+    test = pairs.where(F.col("metric_date") == last)
+    base_rate = train.select(F.avg("label")).scalar()
+    scored = _fit(train)(test.drop("features") if "features" in test.columns else test)
+    ranked = scored.withColumn("_r", F.rank().over(Window.orderBy("risk_probability")))
+    ranked = ranked.withColumn("_rank", F.avg("_r").over(Window.partitionBy("risk_probability")))
+    stats = ranked.agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.sum("label").cast("long").alias("positives"),
+        F.sum(F.when(F.col("label") == 1, F.col("_rank"))).alias("_rank_sum"),
+        F.avg((F.col("risk_probability") - F.col("label")) ** 2).alias("brier_model"),
+        F.avg((base_rate - F.col("label")) ** 2).alias("brier_base_rate"),
+    )
+    n_pos = F.col("positives")
+    n_neg = F.col("pairs") - F.col("positives")
+    auc = (F.col("_rank_sum") - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg)
+    return stats.select(
+        F.lit(last).cast("date").alias("test_date"),
+        "pairs",
+        "positives",
+        F.when((n_pos > 0) & (n_neg > 0), auc).alias("auc"),
+        "brier_model",
+        "brier_base_rate",
+    )

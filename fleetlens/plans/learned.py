@@ -22,3 +22,8 @@ def learned_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def high_utilization_risk_model(spark: SparkSession, root: str) -> DataFrame:
     return models.risk_model(gold.health_summary(silver_table(spark, root)))
+
+
+def high_utilization_risk_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out quality of the utilisation risk model on the last pair of days."""
+    return models.risk_model_holdout(gold.health_summary(silver_table(spark, root)))

@@ -159,3 +159,10 @@ def test_location_health_spread_bounds(silver):
             assert r.min_score == min(scores) and r.max_score == max(scores)
             assert r.min_score <= r.q1_score <= r.median_score <= r.q3_score <= r.max_score
             assert _rank_ok(scores, r.median_score, 0.5)
+
+
+def test_risk_model_beats_base_rate_on_held_out_day(silver):
+    row = models.risk_model_holdout(gold.health_summary(silver)).first()
+    assert row.pairs > 0 and 0 < row.positives < row.pairs
+    assert row.auc > 0.6
+    assert row.brier_model <= row.brier_base_rate

@@ -129,3 +129,31 @@ def test_dead_letter_reason_counts_add_up(spark, data_dir):
     assert total == messages.dead_letters(topic).count()
     kinds = {r.reason_kind for r in counts.collect()}
     assert "unknown field" in kinds and all(":" not in k for k in kinds)
+
+
+def test_attribute_mismatch_and_hourly_rates_match_brute_force(spark, data_dir):
+    import collections
+
+    topic = spark.read.schema(schemas.MESSAGES).parquet(f"{data_dir}/odd/metric_messages.parquet")
+    rows = topic.collect()
+    seen, mismatched = set(), {}
+    per_hour = collections.Counter()
+    decoded_hour = collections.Counter()
+    for r in rows:
+        fields, _ = decode(bytes(r.data))
+        hour = r.publish_time.replace(minute=0, second=0, microsecond=0)
+        per_hour[hour] += 1
+        if fields is not None:
+            decoded_hour[hour] += 1
+            if r.message_id not in seen:
+                seen.add(r.message_id)
+                if r.attr_server_id != fields["server_id"]:
+                    mismatched[r.message_id] = (r.attr_server_id, fields["server_id"])
+    got = {r.message_id: (r.attr_server_id, r.body_server_id) for r in messages.attribute_mismatch(topic).collect()}
+    assert got == mismatched
+    rates = {r.hour_start: r for r in messages.decode_rate_by_hour(topic).collect()}
+    assert set(rates) == set(per_hour)
+    for hour, r in rates.items():
+        assert r.deliveries == per_hour[hour] and r.decoded == decoded_hour[hour]
+        assert r.dead_lettered == r.deliveries - r.decoded
+        assert math.isclose(r.dead_letter_percentage, r.dead_lettered / r.deliveries * 100)
