@@ -247,7 +247,9 @@ def _risk_pairs(health: DataFrame, share: float) -> tuple[DataFrame, DataFrame]:
     return today, pairs
 
 
-ASSEMBLER = VectorAssembler(inputCols=RISK_FEATURES, outputCol="features", handleInvalid="skip")
+def _assemble(df: DataFrame) -> DataFrame:
+    """The risk features as one vector column; rows with a missing feature are skipped."""
+    return VectorAssembler(inputCols=RISK_FEATURES, outputCol="features", handleInvalid="skip").transform(df)
 
 
 def _fit(train: DataFrame):
@@ -257,7 +259,7 @@ def _fit(train: DataFrame):
         rate = float(labels["rate"]) if labels["rate"] is not None else 0.0
         return lambda df: df.withColumn("risk_probability", F.lit(rate))
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01).fit(train)
-    return lambda df: model.transform(ASSEMBLER.transform(df)).withColumn(
+    return lambda df: model.transform(_assemble(df)).withColumn(
         "risk_probability", vector_to_array(F.col("probability"))[1]
     )
 
@@ -272,7 +274,7 @@ def risk_model(health: DataFrame, share: float = 5.0, threshold: float = 0.5) ->
     today, pairs = _risk_pairs(health, share)
     latest = today.select(F.max("metric_date")).scalar()
     current = today.where(F.col("metric_date") == latest)
-    score = _fit(materialize(ASSEMBLER.transform(pairs)))
+    score = _fit(materialize(_assemble(pairs)))
     return score(current).select(
         *IDENTITY,
         "metric_date",
@@ -292,7 +294,7 @@ def risk_model_holdout(health: DataFrame, share: float = 5.0) -> DataFrame:
     """
     _, pairs = _risk_pairs(health, share)
     last = pairs.select(F.max("metric_date")).scalar()
-    train = materialize(ASSEMBLER.transform(pairs.where(F.col("metric_date") < last)))
+    train = materialize(_assemble(pairs.where(F.col("metric_date") < last)))
     test = pairs.where(F.col("metric_date") == last)
     base_rate = train.select(F.avg("label")).scalar()
     scored = _fit(train)(test.drop("features") if "features" in test.columns else test)
