@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.operators import gold, reports
-from fleetlens.operators import requests as req
 from fleetlens.operators.scale import materialize
 from fleetlens.plans.layers import requests as read_requests
 from fleetlens.plans.layers import silver_table
@@ -28,18 +27,28 @@ def _panel(name: str, df: DataFrame, order: list) -> DataFrame:
 
 
 def dashboard_panels(requests: DataFrame, health: DataFrame, hourly: DataFrame, location: DataFrame) -> DataFrame:
-    """All panels for the most recent request (each panel is bounded by the dashboard's limits)."""
-    latest_request = requests.orderBy(F.desc("requested_at"), F.desc("request_id")).limit(1)
-    default_day = reports.latest_date(health)
-    worst = req.worst_per_request(latest_request, health)
-    hourly_profile = req.hourly_profile_per_request(latest_request, hourly, default_day).drop("request_id")
-    location_profile = req.location_profile_per_request(latest_request, location, default_day).drop("request_id")
+    """All panels for the most recent request (each panel is bounded by the dashboard's limits).
+
+    The request's own row (a date and two short lists) is the only value brought to the
+    driver; it becomes literal filters, so date filters prune stored partitions.
+    """
+    latest = requests.orderBy(F.desc("requested_at"), F.desc("request_id")).limit(1).collect()
+    date, types, locations = reports.latest_date(health), [], []
+    if latest:
+        req_row = latest[0]
+        if req_row.metric_date is not None:
+            date = F.lit(req_row.metric_date)
+        types = sorted(set(req_row.server_types), key=lambda v: (v is None, v or ""))
+        locations = sorted(set(req_row.locations), key=lambda v: (v is None, v or ""))
+    ranked = reports.rank_worst(health, date, types, locations)
+    hourly_profile = reports.hourly_profile(reports.slice_filter(hourly, types, locations, date))
+    location_profile = reports.location_profile(reports.slice_filter(location, types, locations, date))
     panels = [
         _panel("server_type_options", reports.filter_options(health, "server_type"), [F.asc_nulls_first("server_type")]),
         _panel("location_options", reports.filter_options(health, "location"), [F.asc_nulls_first("location")]),
         _panel("recent_dates", reports.recent_dates(health), [F.desc("metric_date")]),
-        _panel("worst_servers", worst.drop("request_id"), [F.col("rank")]),
-        _panel("health_kpis", reports.health_kpis(worst), [F.lit(1)]),
+        _panel("worst_servers", ranked.select("rank", *reports.WORST_COLUMNS), [F.col("rank")]),
+        _panel("health_kpis", reports.health_kpis(ranked), [F.lit(1)]),
         _panel("hourly_profile", hourly_profile, [F.asc_nulls_first("server_type"), "hour_of_day"]),
         _panel(
             "network_traffic",

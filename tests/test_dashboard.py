@@ -37,3 +37,22 @@ def test_dashboard_load_has_every_panel(spark, data_dir):
     positions = [r.position for r in by_panel["worst_servers"]]
     assert sorted(positions) == list(range(1, len(positions) + 1))
     assert out.where(F.col("content").isNull()).count() == 0
+
+
+def test_dashboard_worst_panel_equals_bulk_answer_for_latest_request(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from fleetlens.plans import reports_history
+
+    root = f"{data_dir}/odd"
+    reqs = layers.requests(spark, root)
+    latest = reqs.orderBy(F.desc("requested_at"), F.desc("request_id")).first().request_id
+    bulk = (
+        reports_history.worst_servers_per_request(spark, root)
+        .where(F.col("request_id") == latest)
+        .orderBy("rank")
+        .collect()
+    )
+    panel = dashboard.dashboard_load(spark, root).where("panel = 'worst_servers'").orderBy("position").collect()
+    got = [(json.loads(r.content).get("server_name"), json.loads(r.content).get("server_health_score")) for r in panel]
+    assert got == [(r.server_name, r.server_health_score) for r in bulk]
