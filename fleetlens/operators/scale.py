@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from fleetlens.session import ensure_checkpoint_dir
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest small side broadcast to every executor; the small sides here are a few narrow
+# columns wide, so this keeps a broadcast within a few tens of megabytes.
+DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
