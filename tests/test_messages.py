@@ -157,3 +157,23 @@ def test_attribute_mismatch_and_hourly_rates_match_brute_force(spark, data_dir):
         assert r.deliveries == per_hour[hour] and r.decoded == decoded_hour[hour]
         assert r.dead_lettered == r.deliveries - r.decoded
         assert math.isclose(r.dead_letter_percentage, r.dead_lettered / r.deliveries * 100)
+
+
+def test_kafka_records_map_to_deliveries(spark):
+    from fleetlens.sources.streams import kafka_messages
+
+    t0 = dt.datetime(2026, 3, 10, tzinfo=dt.timezone.utc)
+    # Records shaped like the Kafka source's rows, made up for the test.
+    records = spark.createDataFrame(
+        [
+            (b"srv-1", b'{"server_id": "srv-1", "cpu_usage": 5}', "metrics", 0, 7, t0),
+            (None, b"{}", "metrics", 3, 7, t0),
+        ],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
+    )
+    deliveries = kafka_messages(records)
+    assert deliveries.columns == schemas.MESSAGES.fieldNames()
+    rows = deliveries.orderBy("message_id").collect()
+    assert rows[0].message_id == 7 and rows[1].message_id == (3 << 48) + 7
+    assert rows[0].attr_server_id == "srv-1" and rows[1].attr_server_id is None
+    assert messages.decode_messages(deliveries).count() == 2
