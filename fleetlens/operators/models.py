@@ -49,12 +49,14 @@ def _centroids(assigned: DataFrame) -> list[tuple[int, float, float]]:
     return sorted((int(r.cluster), float(r.cx), float(r.cy)) for r in rows)
 
 
-def load_clusters(silver: DataFrame, k: int = 5, seed: int = 7, max_iter: int = 100) -> DataFrame:
+def load_clusters(silver: DataFrame, k: int = 5, seed: int = 7, max_iter: int = 1000) -> DataFrame:
     """Cluster servers by (mean CPU, mean memory) into at most ``k`` groups at a k-means fixed point.
 
     Spark ML's k-means|| gives the starting centroids; exact Lloyd steps then run until no
     server changes cluster, so every centroid is the mean of its members and every server
-    sits with its nearest centroid. Only the ``k`` centroids travel to the driver.
+    sits with its nearest centroid. Only the ``k`` centroids travel to the driver. Lloyd
+    steps with a fixed tie rule always settle; if they have not after ``max_iter`` steps the
+    call fails rather than return a result that is not a fixed point.
     """
     points = materialize(server_points(silver))
     n = points.count()
@@ -83,6 +85,8 @@ def load_clusters(silver: DataFrame, k: int = 5, seed: int = 7, max_iter: int =
         assigned = reassigned
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"k-means did not settle within {max_iter} steps")
     final = _centroids(assigned)
     lookup = F.create_map(*[x for cid, cx, cy in final for x in (F.lit(cid), F.array(F.lit(cx), F.lit(cy)))])
     return assigned.select(

@@ -46,12 +46,38 @@ def _matches(values: Column, value: Column) -> Column:
     return (F.size(values) == 0) | F.coalesce(F.array_contains(values, value), F.lit(False))
 
 
+def _selection_groups(selections: DataFrame, combos: DataFrame) -> DataFrame:
+    """Each selection with the (type, location) groups of its date that it covers.
+
+    Selections naming types are joined to the groups on (date, type) after exploding their
+    type list, those naming only locations on (date, location), and those naming neither
+    on the date alone (they cover every group of it). Every join is on equality and
+    emits only groups the selection can cover; the remaining list is then checked.
+    """
+    c = combos.select(F.col("metric_date").alias("_d"), F.col("server_type").alias("_st"), F.col("location").alias("_loc"))
+    by_type = (
+        selections.where(F.size("_types") > 0)
+        .select(*SELECTION, F.explode(F.array_distinct("_types")).alias("_entry"))
+        .join(c, (F.col("report_date") == F.col("_d")) & (F.col("_entry") == F.col("_st")))
+        .where(_matches(F.col("_locations"), F.col("_loc")))
+    )
+    by_location = (
+        selections.where((F.size("_types") == 0) & (F.size("_locations") > 0))
+        .select(*SELECTION, F.explode(F.array_distinct("_locations")).alias("_entry"))
+        .join(c, (F.col("report_date") == F.col("_d")) & (F.col("_entry") == F.col("_loc")))
+    )
+    everything = (
+        selections.where((F.size("_types") == 0) & (F.size("_locations") == 0))
+        .join(c, F.col("report_date") == F.col("_d"))
+    )
+    cols = [*SELECTION, "_st", "_loc"]
+    return by_type.select(*cols).unionByName(by_location.select(*cols)).unionByName(everything.select(*cols))
+
+
 def slice_rows(table: DataFrame, selections: DataFrame) -> DataFrame:
     """Rows of ``table`` (with metric_date, server_type, location) in each selection's slice."""
     combos = table.select("metric_date", "server_type", "location").distinct()
-    pairs = selections.join(combos, selections["report_date"] == combos["metric_date"], "inner").where(
-        _matches(F.col("_types"), F.col("server_type")) & _matches(F.col("_locations"), F.col("location"))
-    ).select(*SELECTION, F.col("server_type").alias("_st"), F.col("location").alias("_loc"))
+    pairs = _selection_groups(selections, combos)
     cond = [
         table["metric_date"] == pairs["report_date"],
         table["server_type"].eqNullSafe(pairs["_st"]),
