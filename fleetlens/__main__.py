@@ -15,7 +15,7 @@ import importlib
 from fleetlens import schemas
 from fleetlens.session import build_session
 
-QUERY_MODULES = ("layers", "quality", "reports_history", "topic", "learned", "dashboard", "refresh", "pipelines")
+QUERY_MODULES = ("layers", "quality", "reports_history", "topic", "learned", "dashboard", "refresh", "continuous")
 
 
 def find_query(name: str):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlens import schemas
 from fleetlens.operators import messages
-from tests.message_reference import FIELDS, decode
+from tests.plain_decoder import FIELDS, decode
 
 # Message bodies made up for the test, covering every accepted and rejected form.
 BODIES = [
@@ -63,7 +63,7 @@ def _same(a, b):
     return a == b
 
 
-def check_against_reference(classified_rows):
+def check_against_plain_decoder(classified_rows):
     for r in classified_rows:
         expected, reason = decode(bytes(r.data))
         assert (expected is None) == (r.reason is not None), (bytes(r.data), reason, r.reason)
@@ -72,13 +72,13 @@ def check_against_reference(classified_rows):
                 assert _same(expected[k], getattr(r, k)), (k, expected[k], getattr(r, k), bytes(r.data))
 
 
-def test_decoder_matches_reference_on_made_up_bodies(deliveries):
-    check_against_reference(messages.classify(deliveries).collect())
+def test_decoder_matches_plain_decoder_on_made_up_bodies(deliveries):
+    check_against_plain_decoder(messages.classify(deliveries).collect())
 
 
-def test_decoder_matches_reference_on_odd_topic(spark, data_dir):
+def test_decoder_matches_plain_decoder_on_odd_topic(spark, data_dir):
     topic = spark.read.schema(schemas.MESSAGES).parquet(f"{data_dir}/odd/metric_messages.parquet")
-    check_against_reference(messages.classify(topic).collect())
+    check_against_plain_decoder(messages.classify(topic).collect())
 
 
 def test_decoded_plus_dead_letters_is_every_delivery(spark, data_dir):
