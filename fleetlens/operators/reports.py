@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import rules
-from fleetlens.operators.scale import top_k_per_group
+from fleetlens.operators.scale import number_rows
 from fleetlens.schemas import IDENTITY
 
 WORST_COLUMNS = [
@@ -80,7 +80,7 @@ def rank_worst(health: DataFrame, date=None, types=(), locations=(), k: int = 20
     if date is None:
         date = latest_date(health)
     top = slice_filter(health, types, locations, date).orderBy(*worst_order()).limit(k)
-    return top_k_per_group(top, [], worst_order(), k)
+    return number_rows(top, worst_order(), "rank")
 
 
 def worst_servers(health: DataFrame, date=None, types=(), locations=(), k: int = 20) -> DataFrame:
@@ -94,7 +94,7 @@ def order_by_score(ranked: DataFrame) -> DataFrame:
     Equal scores keep their ranking order. The input is bounded by the list length.
     """
     order = [F.asc_nulls_last("server_health_score"), F.asc("rank")]
-    numbered = top_k_per_group(ranked, [], order, 1 << 30, rank_col="position")
+    numbered = number_rows(ranked, order, "position")
     return numbered.select("position", *WORST_COLUMNS).orderBy("position")
 
 

@@ -24,11 +24,24 @@ DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
-    """The first ``k`` rows of each group under a total ``order``, numbered 1..k."""
-    w = Window.partitionBy(*group_cols).orderBy(*order) if group_cols else Window.orderBy(*order)
+    """The first ``k`` rows of each group under a total ``order``, numbered 1..k.
+
+    For a single ungrouped list use ``orderBy(...).limit(k)`` and ``number_rows``.
+    """
+    if not group_cols:
+        raise ValueError("top_k_per_group needs group columns")
+    w = Window.partitionBy(*group_cols).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w).cast("long")).where(F.col(rank_col) <= k)
 
 
+def number_rows(df: DataFrame, order: list[Column], out: str) -> DataFrame:
+    """Number the rows of a small, bounded DataFrame 1..n in ``order`` (one window partition).
+
+    Only for inputs already cut to a known size, such as a top-k list.
+    """
+    return df.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("long"))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and cut its lineage (survives executor loss)."""
     ensure_checkpoint_dir(df.sparkSession)
