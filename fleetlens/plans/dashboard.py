@@ -8,20 +8,21 @@ page reads all three of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import gold, reports
-from fleetlens.operators.scale import materialize
+from fleetlens.operators.scale import materialize, number_rows
 from fleetlens.plans.layers import requests as read_requests
 from fleetlens.plans.layers import silver_table
 
 
 def _panel(name: str, df: DataFrame, order: list) -> DataFrame:
-    w = Window.orderBy(*order)
-    return df.select(
+    """One panel's rows as JSON, numbered in display order (panels are a few hundred rows at most)."""
+    numbered = number_rows(df, order, "_position")
+    return numbered.select(
         F.lit(name).alias("panel"),
-        F.row_number().over(w).cast("long").alias("position"),
+        F.col("_position").alias("position"),
         F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("content"),
     )
 
