@@ -45,7 +45,9 @@ def dashboard_panels(requests: DataFrame, health: DataFrame, hourly: DataFrame,
     hourly_profile = reports.hourly_profile(reports.slice_filter(hourly, types, locations, date))
     location_profile = reports.location_profile(reports.slice_filter(location, types, locations, date))
     panels = [
-        _panel("server_type_options", reports.filter_options(health, "server_type"), [F.asc_nulls_first("server_type")]),
+        _panel(
+            "server_type_options", reports.filter_options(health, "server_type"), [F.asc_nulls_first("server_type")]
+        ),
         _panel("location_options", reports.filter_options(health, "location"), [F.asc_nulls_first("location")]),
         _panel("recent_dates", reports.recent_dates(health), [F.desc("metric_date")]),
         _panel("worst_servers", ranked.select("rank", *reports.WORST_COLUMNS), [F.col("rank")]),
@@ -66,6 +68,7 @@ def dashboard_panels(requests: DataFrame, health: DataFrame, hourly: DataFrame,
 
 
 def dashboard_load(spark: SparkSession, root: str) -> DataFrame:
+    """Every dashboard panel for the most recent stored request, as (panel, position, content JSON)."""
     silver = materialize(silver_table(spark, root))
     return dashboard_panels(
         read_requests(spark, root),

@@ -12,26 +12,32 @@ from fleetlens.plans.layers import silver_table
 
 
 def worst_servers_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 least healthy identities of every date."""
     return history.worst_by_date(gold.health_summary(silver_table(spark, root)))
 
 
 def top_network_talkers_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The ten identities sending the most traffic each day."""
     return history.top_talkers(gold.health_summary(silver_table(spark, root)))
 
 
 def server_health_rank_in_location(spark: SparkSession, root: str) -> DataFrame:
+    """Each identity's daily health rank within its location, worst first."""
     return history.rank_in_location(gold.health_summary(silver_table(spark, root)))
 
 
 def day_over_day_health_change(spark: SparkSession, root: str) -> DataFrame:
+    """Each identity's score change since its previous reported day."""
     return history.day_over_day(gold.health_summary(silver_table(spark, root)))
 
 
 def daily_fleet_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One line per day: servers, readings, flagged readings and identities per health band."""
     return history.daily_fleet(gold.health_summary(silver_table(spark, root)))
 
 
 def location_health_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Per location and day: how health scores spread across the identities there."""
     return history.location_health_spread(gold.health_summary(silver_table(spark, root)))
 
 
@@ -41,24 +47,29 @@ def _stored_health(spark: SparkSession, root: str) -> DataFrame:
 
 
 def worst_servers_per_request(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 least healthy identities for every stored dashboard request."""
     return req.worst_per_request(read_requests(spark, root), _stored_health(spark, root))
 
 
 def health_kpis_per_request(spark: SparkSession, root: str) -> DataFrame:
+    """Headline KPIs over every stored request's worst-20 list."""
     return req.kpis_per_request(read_requests(spark, root), _stored_health(spark, root))
 
 
 def report_request_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored request's report date and slice size, exposing requests that match nothing."""
     return req.resolution(read_requests(spark, root), _stored_health(spark, root))
 
 
 def hourly_profile_per_request(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly load-by-type profile for every stored request."""
     sil = silver_table(spark, root)
     hourly = materialize(gold.hourly_rollup(sil))
     return req.hourly_profile_per_request(read_requests(spark, root), hourly, reports.latest_date(hourly))
 
 
 def location_profile_per_request(spark: SparkSession, root: str) -> DataFrame:
+    """The location-by-type profile for every stored request."""
     sil = silver_table(spark, root)
     loc = materialize(gold.location_rollup(sil))
     return req.location_profile_per_request(read_requests(spark, root), loc, reports.latest_date(loc))

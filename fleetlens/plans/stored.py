@@ -32,10 +32,12 @@ def _day(spark: SparkSession, tables_root: str, date: dt.date | None):
 
 
 def filter_options(spark: SparkSession, tables_root: str, column: str) -> DataFrame:
+    """Sorted distinct values of a column of the stored health table."""
     return reports.filter_options(_gold(spark, tables_root, schemas.HEALTH_TABLE), column)
 
 
 def recent_dates(spark: SparkSession, tables_root: str, n: int = 10) -> DataFrame:
+    """The ``n`` latest stored report dates, newest first."""
     return reports.recent_dates(_gold(spark, tables_root, schemas.HEALTH_TABLE), n)
 
 
@@ -47,30 +49,36 @@ def worst_servers(
     locations: Sequence[str] = (),
     k: int = 20,
 ) -> DataFrame:
+    """The ``k`` least healthy identities of a selection, from the stored health table."""
     health = _gold(spark, tables_root, schemas.HEALTH_TABLE)
     return reports.worst_servers(health, _day(spark, tables_root, date), types, locations, k)
 
 
 def health_kpis(spark: SparkSession, tables_root: str, date=None, types=(), locations=()) -> DataFrame:
+    """KPIs over a selection's worst list, from the stored health table."""
     health = _gold(spark, tables_root, schemas.HEALTH_TABLE)
     return reports.health_kpis(reports.rank_worst(health, _day(spark, tables_root, date), types, locations))
 
 
 def hourly_profile(spark: SparkSession, tables_root: str, date=None, types=(), locations=()) -> DataFrame:
+    """Load by type and hour for a selection, from the stored hourly table."""
     hourly = _gold(spark, tables_root, schemas.HOURLY_TABLE)
     sliced = reports.slice_filter(hourly, types, locations, _day(spark, tables_root, date))
     return reports.hourly_profile(sliced).orderBy("server_type", "hour_of_day")
 
 
 def network_traffic(spark: SparkSession, tables_root: str, date=None, types=(), locations=()) -> DataFrame:
+    """A selection's hourly network totals in long form."""
     return reports.network_traffic_long(hourly_profile(spark, tables_root, date, types, locations))
 
 
 def location_profile(spark: SparkSession, tables_root: str, date=None, types=(), locations=()) -> DataFrame:
+    """The location-by-type profile of a selection, from the stored location table."""
     location = _gold(spark, tables_root, schemas.LOCATION_TABLE)
     sliced = reports.slice_filter(location, types, locations, _day(spark, tables_root, date))
     return reports.location_profile(sliced).orderBy("location", "server_type")
 
 
 def cpu_matrix(spark: SparkSession, tables_root: str, date=None, types=(), locations=()) -> DataFrame:
+    """A selection's mean CPU as a location-by-type matrix."""
     return reports.cpu_matrix(location_profile(spark, tables_root, date, types, locations))
