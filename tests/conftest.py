@@ -20,8 +20,6 @@ def spark():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", "8")
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir", None) or f"{scratch}/checkpoints")
     session.sparkContext.setLogLevel("ERROR")
     yield session
