@@ -14,7 +14,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetlens.operators.scale import join_small, materialize
 from fleetlens.schemas import IDENTITY, MEASURES
@@ -170,13 +169,43 @@ def _complete(df: DataFrame) -> Column:
     return cond
 
 
+def _cholesky(cov, p: int, ridge: float = 1e-10) -> dict:
+    """Lower-triangular factor L of a p x p covariance given as columns ``cov[(i, j)]`` (i <= j).
+
+    Written as Column arithmetic, so each group's factor is computed in codegen next to
+    its aggregates. Each variance is raised by the relative ``ridge`` (scale-free), which
+    keeps near-singular groups factorable without moving well-posed distances.
+    """
+    L = {}
+    for i in range(p):
+        for j in range(i + 1):
+            acc = cov[(j, i)] * (1.0 + ridge) if i == j else cov[(j, i)]
+            for k in range(j):
+                acc = acc - L[(i, k)] * L[(j, k)]
+            L[(i, j)] = F.sqrt(acc) if i == j else acc / L[(j, j)]
+    return L
+
+
+def _mahalanobis_sq(dev: list[Column], L: dict) -> Column:
+    """Squared Mahalanobis distance by forward substitution: |y|^2 where L y = dev."""
+    y = []
+    for i in range(len(dev)):
+        acc = dev[i]
+        for k in range(i):
+            acc = acc - L[(i, k)] * y[k]
+        y.append(acc / L[(i, i)])
+    return sum((v * v for v in y[1:]), y[0] * y[0])
+
+
 def anomaly_scores(silver: DataFrame, by: str = "server_type", min_readings: int = 30) -> DataFrame:
     """Squared Mahalanobis distance of each reading from its group's normal five-measure profile.
 
     Means and covariances per ``by`` group are Spark aggregates over complete readings;
-    the small per-group table is inverted with NumPy inside a task and broadcast back after
-    a size check. Readings with a missing or non-finite measure, or in groups with fewer
-    than ``min_readings`` complete readings, get a null score.
+    each group's covariance is factored (Cholesky) with Column arithmetic in the same
+    pass, and the small per-group model is broadcast back to the readings after a size
+    check, where the distance is a forward substitution, all inside codegen. Readings with
+    a missing or non-finite measure, or in groups with fewer than ``min_readings``
+    complete readings, get a null score.
     """
     p = len(MEASURES)
     complete = silver.where(_complete(silver)).withColumn("_group", F.col(by))
@@ -185,36 +214,17 @@ def anomaly_scores(silver: DataFrame, by: str = "server_type", min_readings: int
         for j in range(i, p):
             aggs.append(F.covar_samp(MEASURES[i], MEASURES[j]).alias(f"c{i}{j}"))
     stats = complete.groupBy("_group").agg(*aggs).where(F.col("_n") >= min_readings)
-    inv_schema = T.StructType(
-        [T.StructField("_group", T.StringType())]
-        + [T.StructField(f"mu{i}", T.DoubleType()) for i in range(p)]
-        + [T.StructField(f"i{i}{j}", T.DoubleType()) for i in range(p) for j in range(p)]
+    cov = {(i, j): F.col(f"c{i}{j}") for i in range(p) for j in range(i, p)}
+    L = _cholesky(cov, p)
+    model = stats.select(
+        F.col("_group").alias("_model_group"),
+        *[F.col(f"mu{i}") for i in range(p)],
+        *[L[(i, j)].alias(f"l{i}{j}") for i in range(p) for j in range(i + 1)],
     )
-
-    def invert(batches):
-        # Defined here so the task receives the code itself and needs no package import.
-        import numpy as np
-        import pandas as pd
-
-        cols = ["_group"] + [f"mu{i}" for i in range(p)] + [f"i{i}{j}" for i in range(p) for j in range(p)]
-        for stats_pdf in batches:
-            out = []
-            for _, row in stats_pdf.iterrows():
-                cov = np.array([[row[f"c{min(i, j)}{max(i, j)}"] for j in range(p)] for i in range(p)], dtype=float)
-                scale = np.trace(cov) / p if np.isfinite(cov).all() and np.trace(cov) > 0 else 1.0
-                inv = np.linalg.pinv(cov + np.eye(p) * scale * 1e-9)
-                rec = {"_group": row["_group"]}
-                rec.update({f"mu{i}": float(row[f"mu{i}"]) for i in range(p)})
-                rec.update({f"i{i}{j}": float(inv[i, j]) for i in range(p) for j in range(p)})
-                out.append(rec)
-            yield pd.DataFrame(out, columns=cols)
-
-    model = stats.drop("_n").mapInPandas(invert, inv_schema)
-    model = model.withColumnRenamed("_group", "_model_group")
     scored = join_small(silver, model, [silver[by].eqNullSafe(F.col("_model_group"))], "left")
     dev = [F.col(m) - F.col(f"mu{i}") for i, m in enumerate(MEASURES)]
-    quad = sum((dev[i] * F.col(f"i{i}{j}") * dev[j] for i in range(p) for j in range(p)), F.lit(0.0))
-    score = F.when(_complete(silver) & F.col("mu0").isNotNull(), quad)
+    factor = {(i, j): F.col(f"l{i}{j}") for i in range(p) for j in range(i + 1)}
+    score = F.when(_complete(silver) & F.col("mu0").isNotNull(), _mahalanobis_sq(dev, factor))
     return scored.select(
         "server_id",
         "server_type",

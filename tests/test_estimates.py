@@ -166,3 +166,28 @@ def test_risk_model_beats_base_rate_on_held_out_day(silver):
     assert row.pairs > 0 and 0 < row.positives < row.pairs
     assert row.auc > 0.6
     assert row.brier_model <= row.brier_base_rate
+
+
+def test_anomaly_scores_equal_numpy_mahalanobis(silver):
+    import numpy as np
+
+    from fleetlens.schemas import MEASURES
+
+    scored = models.anomaly_scores(silver).where("anomaly_score IS NOT NULL").collect()
+    complete = [r for r in silver.collect() if all(r[m] is not None and np.isfinite(r[m]) for m in MEASURES)]
+    by_type = defaultdict(list)
+    for r in complete:
+        by_type[r.server_type].append([r[m] for m in MEASURES])
+    params = {}
+    for t, xs in by_type.items():
+        if len(xs) >= 30:
+            x = np.array(xs)
+            params[t] = (x.mean(axis=0), np.linalg.inv(np.cov(x, rowvar=False)))
+    checked = 0
+    for r in scored[:2000]:
+        mu, inv = params[r.server_type]
+        d = np.array([r[m] for m in MEASURES]) - mu
+        want = float(d @ inv @ d)
+        assert abs(r.anomaly_score - want) <= 1e-6 * max(1.0, want)
+        checked += 1
+    assert checked > 100
