@@ -169,32 +169,33 @@ def _complete(df: DataFrame) -> Column:
     return cond
 
 
-def _cholesky(cov, p: int, ridge: float = 1e-10) -> dict:
-    """Lower-triangular factor L of a p x p covariance given as columns ``cov[(i, j)]`` (i <= j).
+def _with_cholesky(stats: DataFrame, p: int, ridge: float = 1e-10) -> DataFrame:
+    """Add the lower-triangular Cholesky factor ``l{i}{j}`` of each row's covariance ``c{i}{j}``.
 
-    Written as Column arithmetic, so each group's factor is computed in codegen next to
-    its aggregates. Each variance is raised by the relative ``ridge`` (scale-free), which
-    keeps near-singular groups factorable without moving well-posed distances.
+    Each entry is its own column built from earlier ones, so every term is computed once
+    (nesting the expressions would repeat shared terms). Each variance is raised by the
+    relative ``ridge`` (scale-free), which keeps near-singular groups factorable without
+    moving well-posed distances.
     """
-    L = {}
+    out = stats
     for i in range(p):
         for j in range(i + 1):
-            acc = cov[(j, i)] * (1.0 + ridge) if i == j else cov[(j, i)]
+            acc = F.col(f"c{j}{i}") * (1.0 + ridge) if i == j else F.col(f"c{j}{i}")
             for k in range(j):
-                acc = acc - L[(i, k)] * L[(j, k)]
-            L[(i, j)] = F.sqrt(acc) if i == j else acc / L[(j, j)]
-    return L
+                acc = acc - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
+            out = out.withColumn(f"l{i}{j}", F.sqrt(acc) if i == j else acc / F.col(f"l{j}{j}"))
+    return out
 
 
-def _mahalanobis_sq(dev: list[Column], L: dict) -> Column:
-    """Squared Mahalanobis distance by forward substitution: |y|^2 where L y = dev."""
-    y = []
+def _with_mahalanobis_sq(df: DataFrame, dev: list[Column], out: str) -> DataFrame:
+    """Add the squared Mahalanobis distance |y|^2, solving L y = dev by forward substitution."""
     for i in range(len(dev)):
         acc = dev[i]
         for k in range(i):
-            acc = acc - L[(i, k)] * y[k]
-        y.append(acc / L[(i, i)])
-    return sum((v * v for v in y[1:]), y[0] * y[0])
+            acc = acc - F.col(f"l{i}{k}") * F.col(f"_y{k}")
+        df = df.withColumn(f"_y{i}", acc / F.col(f"l{i}{i}"))
+    total = sum((F.col(f"_y{i}") * F.col(f"_y{i}") for i in range(1, len(dev))), F.col("_y0") * F.col("_y0"))
+    return df.withColumn(out, total)
 
 
 def anomaly_scores(silver: DataFrame, by: str = "server_type", min_readings: int = 30) -> DataFrame:
@@ -214,17 +215,15 @@ def anomaly_scores(silver: DataFrame, by: str = "server_type", min_readings: int
         for j in range(i, p):
             aggs.append(F.covar_samp(MEASURES[i], MEASURES[j]).alias(f"c{i}{j}"))
     stats = complete.groupBy("_group").agg(*aggs).where(F.col("_n") >= min_readings)
-    cov = {(i, j): F.col(f"c{i}{j}") for i in range(p) for j in range(i, p)}
-    L = _cholesky(cov, p)
-    model = stats.select(
+    model = _with_cholesky(stats, p).select(
         F.col("_group").alias("_model_group"),
         *[F.col(f"mu{i}") for i in range(p)],
-        *[L[(i, j)].alias(f"l{i}{j}") for i in range(p) for j in range(i + 1)],
+        *[F.col(f"l{i}{j}") for i in range(p) for j in range(i + 1)],
     )
     scored = join_small(silver, model, [silver[by].eqNullSafe(F.col("_model_group"))], "left")
     dev = [F.col(m) - F.col(f"mu{i}") for i, m in enumerate(MEASURES)]
-    factor = {(i, j): F.col(f"l{i}{j}") for i in range(p) for j in range(i + 1)}
-    score = F.when(_complete(silver) & F.col("mu0").isNotNull(), _mahalanobis_sq(dev, factor))
+    scored = _with_mahalanobis_sq(scored, dev, "_d2")
+    score = F.when(_complete(silver) & F.col("mu0").isNotNull(), F.col("_d2"))
     return scored.select(
         "server_id",
         "server_type",
