@@ -30,6 +30,7 @@ def find_query(name: str):
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="fleetlens")
+    parser.add_argument("--local", action="store_true", help="use local-mode settings instead of the cluster profile")
     sub = parser.add_subparsers(dest="command", required=True)
 
     q = sub.add_parser("query", help="run one query over a data root and write its result")
@@ -61,7 +62,7 @@ def main(argv=None) -> None:
     lay.add_argument("--interval", default="15 minutes")
 
     args = parser.parse_args(argv)
-    spark = build_session()
+    spark = build_session(cluster=not args.local)
 
     if args.command == "query":
         find_query(args.name)(spark, args.root).write.mode("overwrite").parquet(args.out)

@@ -25,12 +25,32 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(app_name: str = "fleetlens", master: str | None = None, conf: dict | None = None) -> SparkSession:
-    """A session with the engine's defaults; ``conf`` entries win over them."""
+# Settings for a large cluster reading tens of terabytes. Shuffles start with many
+# partitions and adaptive execution merges them to about 256 MB each; scans read 256 MB
+# splits; a shuffle partition five times the median and over 512 MB counts as skewed and is
+# split. Streaming state (minute counts, moving averages: one row per key, no watermark)
+# lives in RocksDB, off the JVM heap.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def build_session(
+    app_name: str = "fleetlens", master: str | None = None, conf: dict | None = None, cluster: bool = False
+) -> SparkSession:
+    """A session with the engine's defaults (plus ``CLUSTER_CONF`` when ``cluster``); ``conf`` wins."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    for key, value in {**DEFAULT_CONF, **(CLUSTER_CONF if cluster else {}), **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     use_utc(spark)
