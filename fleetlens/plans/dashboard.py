@@ -1,9 +1,9 @@
 """One dashboard load: every panel the dashboard shows, for the latest stored request.
 
 The panels are returned together as one long DataFrame (panel, position, content) with
-each panel row as JSON text, so a single lazy plan carries the whole page. Silver is
-written once to the shared folder and the gold tables are built from that copy, as the
-page reads all three of them.
+each panel row as JSON text, so a single lazy plan carries the whole page. Bronze is
+scanned once into a per-hour partial rollup written to the shared folder, and the three
+gold tables the page reads are finished from it.
 """
 
 from __future__ import annotations
@@ -69,10 +69,10 @@ def dashboard_panels(requests: DataFrame, health: DataFrame, hourly: DataFrame,
 
 def dashboard_load(spark: SparkSession, root: str) -> DataFrame:
     """Every dashboard panel for the most recent stored request, as (panel, position, content JSON)."""
-    silver = materialize(silver_table(spark, root))
+    partial = materialize(gold.partial_rollup(silver_table(spark, root)))
     return dashboard_panels(
         read_requests(spark, root),
-        materialize(gold.health_summary(silver)),
-        materialize(gold.hourly_rollup(silver)),
-        materialize(gold.location_rollup(silver)),
+        materialize(gold.health_from_partial(partial)),
+        materialize(gold.hourly_from_partial(partial)),
+        materialize(gold.location_from_partial(partial)),
     )
