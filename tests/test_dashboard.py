@@ -1,6 +1,7 @@
 """One dashboard load carries every panel, each consistent with its stand-alone report."""
 
 import json
+import math
 
 from pyspark.sql import functions as F
 
@@ -55,4 +56,8 @@ def test_dashboard_worst_panel_equals_bulk_answer_for_latest_request(spark, data
     )
     panel = dashboard.dashboard_load(spark, root).where("panel = 'worst_servers'").orderBy("position").collect()
     got = [(json.loads(r.content).get("server_name"), json.loads(r.content).get("server_health_score")) for r in panel]
-    assert got == [(r.server_name, r.server_health_score) for r in bulk]
+    want = [(r.server_name, r.server_health_score) for r in bulk]
+    assert [g[0] for g in got] == [w[0] for w in want]
+    for (_, a), (_, b) in zip(got, want):
+        # Means may differ in the last bits with the order of summation.
+        assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-12)
