@@ -172,3 +172,20 @@ def sliding_cpu(silver: DataFrame, window_minutes: int = 5, slide_minutes: int =
             (F.col("_sum") / F.col("readings")).alias("avg_cpu"),
         )
     )
+
+
+def daily_availability(silver: DataFrame, slot_minutes: int = 10) -> DataFrame:
+    """Per server and day: the share of ``slot_minutes`` slots holding at least one valid reading.
+
+    Readings are first reduced to (server, day, slot) map-side, so a hot server costs one
+    row per slot; the share is out of the slots in a whole UTC day.
+    """
+    slots_per_day = 24 * 60 // slot_minutes
+    per_slot = silver.groupBy(
+        "server_id", "metric_date", utc_floor("timestamp", slot_minutes * MICROS_PER_MINUTE).alias("_slot")
+    ).agg(F.count(F.lit(1)).alias("_rows"))
+    return per_slot.groupBy("server_id", "metric_date").agg(
+        F.count(F.lit(1)).alias("reporting_slots"),
+        F.sum("_rows").cast("long").alias("readings"),
+        (F.count(F.lit(1)) / slots_per_day * 100).alias("availability_pct"),
+    )

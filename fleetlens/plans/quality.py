@@ -61,6 +61,11 @@ def reading_gap_intervals(spark: SparkSession, root: str) -> DataFrame:
     return timeline.reading_gaps(silver_table(spark, root))
 
 
+def server_availability_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per server and day: the share of ten-minute slots in which it sent a valid reading."""
+    return timeline.daily_availability(silver_table(spark, root))
+
+
 def true_high_utilization_minutes(spark: SparkSession, root: str) -> DataFrame:
     """Per identity and day: flagged readings beside the distinct minutes that had one."""
     return timeline.flagged_minutes(silver_table(spark, root))
