@@ -183,3 +183,22 @@ def test_null_out_of_range_is_idempotent(spark):
     twice = silver.null_out_of_range(once)
     assert sorted(map(repr, once.collect())) == sorted(map(repr, twice.collect()))
     assert once.count() == len(ROWS)
+
+
+def test_cpu_matrix_keeps_locations_without_listed_types(spark):
+    # Profile rows made up for the test: one location has only an unlisted type and a
+    # case variant, another a null location that must not become a row.
+    profile = spark.createDataFrame(
+        [
+            ("asia", "gpu", 50.0, 1.0, 0, 0.0),
+            ("asia", "Web", 40.0, 1.0, 0, 0.0),
+            ("europe", "web", 30.0, 1.0, 0, 0.0),
+            ("europe", "cache", None, 1.0, 0, 0.0),
+            (None, "web", 10.0, 1.0, 0, 0.0),
+        ],
+        "location string, server_type string, avg_cpu double, avg_memory double, high_util_count long, high_util_pct double",
+    )
+    rows = {r.location: r for r in reports.cpu_matrix(profile).collect()}
+    assert set(rows) == {"asia", "europe"}
+    assert all(rows["asia"][t] is None for t in reports.MATRIX_TYPES)
+    assert rows["europe"].web == 30.0 and rows["europe"].cache is None
