@@ -202,3 +202,24 @@ def test_cpu_matrix_keeps_locations_without_listed_types(spark):
     assert set(rows) == {"asia", "europe"}
     assert all(rows["asia"][t] is None for t in reports.MATRIX_TYPES)
     assert rows["europe"].web == 30.0 and rows["europe"].cache is None
+
+
+def test_rank_in_location_ties_and_nulls(spark):
+    from fleetlens.operators.history import rank_in_location
+
+    day = dt.date(2024, 5, 1)
+    # Health rows made up for the test: a tie, two null scores and a null location.
+    health = spark.createDataFrame(
+        [
+            ("a", "n", "t", "eu", day, 40.0),
+            ("b", "n", "t", "eu", day, 40.0),
+            ("c", "n", "t", "eu", day, 70.0),
+            ("d", "n", "t", "eu", day, None),
+            ("e", "n", "t", "eu", day, None),
+            ("f", "n", "t", None, day, 90.0),
+        ],
+        "server_id string, server_name string, server_type string, location string, metric_date date, "
+        "server_health_score double",
+    )
+    got = {r.server_id: (r.rank_in_location, r.location_rows) for r in rank_in_location(health).collect()}
+    assert got == {"a": (1, 5), "b": (1, 5), "c": (3, 5), "d": (4, 5), "e": (4, 5), "f": (1, 1)}
