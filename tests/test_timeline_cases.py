@@ -100,3 +100,18 @@ def test_episodes_match_brute_force(silver_rows):
         for r in timeline.high_utilization_episodes(sil).collect()
     }
     assert got == brute_episodes(rows)
+
+
+def test_silent_servers_boundary(spark):
+    # Readings made up for the test: one server exactly 60 minutes behind the latest
+    # reading (not silent), one a microsecond more (silent), one far behind.
+    latest = T0 + dt.timedelta(hours=5)
+    rows = [
+        ("live", "n", "t", "l", latest, 1.0, 1.0, 1.0, 1.0, 1.0, latest),
+        ("edge", "n", "t", "l", latest - dt.timedelta(minutes=60), 1.0, 1.0, 1.0, 1.0, 1.0, latest),
+        ("gone", "n", "t", "l", latest - dt.timedelta(minutes=60, microseconds=1), 1.0, 1.0, 1.0, 1.0, 1.0, latest),
+        ("old", "n", "t", "l", latest - dt.timedelta(hours=3, seconds=59), 1.0, 1.0, 1.0, 1.0, 1.0, latest),
+    ]
+    sil = silver.silver_readings(spark.createDataFrame(rows, schemas.BRONZE))
+    got = {r.server_id: r.silent_minutes for r in timeline.silent_servers(sil).collect()}
+    assert got == {"gone": 60, "old": 180}
