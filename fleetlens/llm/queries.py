@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from fleetlens.llm import (
     bpe,
     decontamination,
+    language_model,
     line_dedup,
+    passage_dedup,
     quality_classifier,
     quality_rules,
     sharding,
@@ -27,9 +29,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def vocabulary_path() -> str:
-    """The rank file of the byte-level vocabulary in the folder named by TOKENIZER_DIR."""
-    return "file://" + os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def vocabulary_path(name: str = "byte_bpe_50k") -> str:
+    """A rank file in the folder named by TOKENIZER_DIR."""
+    return "file://" + os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.tiktoken")
 
 
 def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -92,3 +94,15 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text", "source", "lang", "n_chars")
     placed = sharding.shard(docs, 24, ["source", "lang", "n_chars"])
     return placed.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability under the attention model and under word frequencies alone."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    scored = language_model.score_documents(docs, docs.where(_fold(7) != 2), vocabulary_path("byte_bpe_multi_50k"))
+    return scored.withColumn("held_out", _fold(7) == 2)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the long passages it shares, word for word or nearly, with earlier ones."""
+    return passage_dedup.repeated_passages(_table(spark, sf_dir, "documents"))
