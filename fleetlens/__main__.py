@@ -14,6 +14,7 @@ import importlib
 
 from fleetlens import schemas
 from fleetlens.session import build_session
+from fleetlens.sources.streams import DEFAULT_BATCH_MESSAGES
 
 QUERY_MODULES = ("layers", "quality", "reports_history", "topic", "learned", "dashboard", "refresh", "continuous")
 
@@ -55,6 +56,7 @@ def main(argv=None) -> None:
     i.add_argument("--tables", required=True)
     i.add_argument("--checkpoints", required=True)
     i.add_argument("--interval", default="1 second")
+    i.add_argument("--batch", type=int, default=DEFAULT_BATCH_MESSAGES, help="messages per batch; 0 for no limit")
 
     lay = sub.add_parser("layers", help="continuous silver append and touched-date gold refresh")
     lay.add_argument("--tables", required=True)
@@ -82,7 +84,7 @@ def main(argv=None) -> None:
         from fleetlens.streaming.ingest import start_ingest
 
         options = dict(kv.split("=", 1) for kv in args.option)
-        deliveries = read_messages(spark, args.topic, fmt=args.format, options=options)
+        deliveries = read_messages(spark, args.topic, fmt=args.format, max_per_trigger=args.batch, options=options)
         start_ingest(
             deliveries,
             table_path(args.tables, schemas.BRONZE_TABLE),

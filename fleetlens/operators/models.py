@@ -12,7 +12,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.scale import join_small, materialize
@@ -183,7 +183,13 @@ def _with_cholesky(stats: DataFrame, p: int, ridge: float = 1e-10) -> DataFrame:
             acc = F.col(f"c{j}{i}") * (1.0 + ridge) if i == j else F.col(f"c{j}{i}")
             for k in range(j):
                 acc = acc - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
-            out = out.withColumn(f"l{i}{j}", F.sqrt(acc) if i == j else acc / F.col(f"l{j}{j}"))
+            if i == j:
+                variance = F.col(f"c{i}{i}")
+                # A constant measure has no deviations: any divisor leaves it out of the distance.
+                root = F.when(variance == 0, 1.0).otherwise(F.sqrt(F.greatest(acc, variance * ridge)))
+                out = out.withColumn(f"l{i}{i}", root)
+            else:
+                out = out.withColumn(f"l{i}{j}", acc / F.col(f"l{j}{j}"))
     return out
 
 
@@ -298,6 +304,14 @@ def risk_model(health: DataFrame, share: float = 5.0, threshold: float = 0.5) ->
     )
 
 
+def area_under_roc(scored: DataFrame, score: str = "risk_probability", label: str = "label") -> float:
+    """Exact area under the ROC curve, ties counting half; the ranking is distributed."""
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    rows = scored.select(F.col(score).cast("double").alias("score"), F.col(label).cast("double").alias("label"))
+    return BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=0).evaluate(rows)
+
+
 def risk_model_holdout(health: DataFrame, share: float = 5.0) -> DataFrame:
     """Held-out quality of the risk model: train on earlier day pairs, test on the last one.
 
@@ -311,23 +325,18 @@ def risk_model_holdout(health: DataFrame, share: float = 5.0) -> DataFrame:
     test = pairs.where(F.col("metric_date") == last)
     base_rate = train.select(F.avg("label")).scalar()
     scored = _fit(train)(test.drop("features") if "features" in test.columns else test)
-    ranked = scored.withColumn("_r", F.rank().over(Window.orderBy("risk_probability")))
-    ranked = ranked.withColumn("_rank", F.avg("_r").over(Window.partitionBy("risk_probability")))
-    stats = ranked.agg(
+    stats = scored.agg(
         F.count(F.lit(1)).alias("pairs"),
         F.sum("label").cast("long").alias("positives"),
-        F.sum(F.when(F.col("label") == 1, F.col("_rank"))).alias("_rank_sum"),
         F.avg((F.col("risk_probability") - F.col("label")) ** 2).alias("brier_model"),
         F.avg((base_rate - F.col("label")) ** 2).alias("brier_base_rate"),
     )
-    n_pos = F.col("positives")
-    n_neg = F.col("pairs") - F.col("positives")
-    auc = (F.col("_rank_sum") - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg)
+    both = F.col("positives").between(1, F.col("pairs") - 1)
     return stats.select(
         F.lit(last).cast("date").alias("test_date"),
         "pairs",
         "positives",
-        F.when((n_pos > 0) & (n_neg > 0), auc).alias("auc"),
+        F.when(both, F.lit(area_under_roc(scored))).alias("auc"),
         "brier_model",
         "brier_base_rate",
     )
