@@ -35,7 +35,7 @@ def test_old_dated_file_is_streamed(spark, tmp_path):
 
 def test_constant_measure_is_left_out_of_the_distance(spark):
     measures = {m: F.rand(n) * 50 for n, m in enumerate(models.MEASURES)}
-    rows = spark.range(200).withColumn("server_type", F.lit("cache")).withColumns(measures)
+    rows = spark.range(200).selectExpr("id AS server_id", "now() AS timestamp", "'cache' AS server_type").withColumns(measures)
     scored = models.anomaly_scores(rows.withColumn(models.MEASURES[2], F.lit(0.0)))
     low, mean, missing = scored.agg(
         F.min("anomaly_score"), F.avg("anomaly_score"), F.count_if(F.col("anomaly_score").isNull())
