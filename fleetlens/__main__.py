@@ -4,12 +4,15 @@
     python -m fleetlens refresh --root /data/raw --tables /data/tables
     python -m fleetlens backfill --late /data/deliveries/late.parquet --bronze /data/tables/raw_server_metrics.parquet --tables /data/tables --delivery 2026-03-22
     python -m fleetlens ingest --topic metrics --format kafka --option kafka.bootstrap.servers=host:9092 --tables /data/tables --checkpoints /data/ck
+    python -m fleetlens publish --root /data/raw --target metrics --format kafka --option kafka.bootstrap.servers=host:9092
+    python -m fleetlens report worst_servers --tables /data/tables --out /data/reports/worst --date 2026-03-15 --type web --location europe
     python -m fleetlens layers --tables /data/tables --checkpoints /data/ck --interval "15 minutes"
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import importlib
 
 from fleetlens import schemas
@@ -19,6 +22,10 @@ from fleetlens.sources.streams import DEFAULT_BATCH_MESSAGES
 QUERY_MODULES = ("layers", "quality", "reports_history", "topic", "learned", "dashboard", "refresh", "continuous")
 
 
+# Reports over stored gold that take a date, server types and locations.
+REPORTS = ("worst_servers", "health_kpis", "hourly_profile", "network_traffic", "location_profile", "cpu_matrix")
+
+
 def find_query(name: str):
     """The query function named ``name`` in one of the plan modules."""
     for module_name in QUERY_MODULES:
@@ -58,6 +65,20 @@ def main(argv=None) -> None:
     i.add_argument("--interval", default="1 second")
     i.add_argument("--batch", type=int, default=DEFAULT_BATCH_MESSAGES, help="messages per batch; 0 for no limit")
 
+    p = sub.add_parser("publish", help="send stored readings to a topic or to text files")
+    p.add_argument("--root", required=True)
+    p.add_argument("--target", required=True, help="topic or folder")
+    p.add_argument("--format", default="text", choices=("text", "kafka"))
+    p.add_argument("--option", action="append", default=[], help="sink option key=value")
+
+    rep = sub.add_parser("report", help="one dashboard report from the stored gold tables")
+    rep.add_argument("name", choices=REPORTS)
+    rep.add_argument("--tables", required=True)
+    rep.add_argument("--out", required=True)
+    rep.add_argument("--date", type=dt.date.fromisoformat, help="default: the latest day stored")
+    rep.add_argument("--type", action="append", default=[], help="server type to include; repeat for more")
+    rep.add_argument("--location", action="append", default=[], help="location to include; repeat for more")
+
     lay = sub.add_parser("layers", help="continuous silver append and touched-date gold refresh")
     lay.add_argument("--tables", required=True)
     lay.add_argument("--checkpoints", required=True)
@@ -68,6 +89,18 @@ def main(argv=None) -> None:
 
     if args.command == "query":
         find_query(args.name)(spark, args.root).write.mode("overwrite").parquet(args.out)
+    elif args.command == "report":
+        from fleetlens.plans import stored
+
+        report = getattr(stored, args.name)(spark, args.tables, args.date, args.type, args.location)
+        report.write.mode("overwrite").parquet(args.out)
+    elif args.command == "publish":
+        from fleetlens.operators.messages import encode_readings
+        from fleetlens.sources.streams import publish_messages
+        from fleetlens.sources.tables import read_bronze
+
+        options = dict(kv.split("=", 1) for kv in args.option)
+        publish_messages(encode_readings(read_bronze(spark, args.root)), args.target, args.format, options)
     elif args.command == "refresh":
         from fleetlens.plans.refresh import refresh_all_layers
 
@@ -94,13 +127,12 @@ def main(argv=None) -> None:
         )
         spark.streams.awaitAnyTermination()
     elif args.command == "layers":
-        from fleetlens.sources.streams import read_bronze_stream
         from fleetlens.sources.tables import table_path
         from fleetlens.streaming import Trigger
         from fleetlens.streaming.layers import run_incremental_refresh
 
-        stream = read_bronze_stream(spark, table_path(args.tables, schemas.BRONZE_TABLE))
-        run_incremental_refresh(spark, stream, args.tables, f"{args.checkpoints}/layers", Trigger(interval=args.interval))
+        bronze = table_path(args.tables, schemas.BRONZE_TABLE)
+        run_incremental_refresh(spark, bronze, args.tables, f"{args.checkpoints}/layers", Trigger(interval=args.interval))
         spark.streams.awaitAnyTermination()
 
 

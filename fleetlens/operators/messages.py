@@ -22,7 +22,7 @@ def classify(messages: DataFrame) -> DataFrame:
     one-element array, which the optimizer does not inline into later filters, so routing
     on ``reason`` does not parse the body a second time.
     """
-    text = M.body_text(F.col("data"))
+    text = M.first_object(M.body_text(F.col("data")))
     staged = messages.select(
         "message_id",
         "publish_time",
@@ -33,22 +33,30 @@ def classify(messages: DataFrame) -> DataFrame:
     decoded = F.struct(
         M.dead_letter_reason(F.col("_text"), F.col("_body"), F.col("_keys")).alias("reason"),
         M.parse_timestamp(F.col("_body.timestamp")).alias("timestamp"),
-        *[F.col(f"_body.{c}").alias(c) for c in IDENTITY],
+        *[M.identity_value(F.col("_text"), c, F.col(f"_body.{c}")).alias(c) for c in IDENTITY],
         *[F.col(f"_body.{c}").alias(c) for c in MEASURES],
     )
     return staged.select("message_id", "publish_time", "attr_server_id", "data", F.inline(F.array(decoded)))
 
 
+def decoded(classified: DataFrame) -> DataFrame:
+    """The readings among classified deliveries."""
+    return classified.where(F.col("reason").isNull()).select("message_id", *IDENTITY, "timestamp", *MEASURES)
+
+
+def rejected(classified: DataFrame) -> DataFrame:
+    """The dead letters among classified deliveries."""
+    return classified.where(F.col("reason").isNotNull()).select("message_id", "publish_time", "data", "reason")
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """One typed reading per decodable delivery (redeliveries repeat)."""
-    return classify(messages).where(F.col("reason").isNull()).select(
-        "message_id", *IDENTITY, "timestamp", *MEASURES
-    )
+    return decoded(classify(messages))
 
 
 def dead_letters(messages: DataFrame) -> DataFrame:
     """Every delivery that cannot become a bronze row, with its raw bytes and why."""
-    return classify(messages).where(F.col("reason").isNotNull()).select("message_id", "publish_time", "data", "reason")
+    return rejected(classify(messages))
 
 
 def dead_letter_reasons(messages: DataFrame) -> DataFrame:
@@ -74,6 +82,11 @@ def to_bronze(messages: DataFrame, now=None) -> DataFrame:
     return stamp_ingest_time(decode_messages(messages), now).select(*BRONZE_COLUMNS)
 
 
+def read_back(lines: DataFrame) -> DataFrame:
+    """Messages stored as text, one body a line in ``value``, with their keys."""
+    return lines.select(F.get_json_object("value", "$.server_id").alias("key"), "value")
+
+
 def encode_readings(readings: DataFrame) -> DataFrame:
     """Readings as messages: ``key`` is the server_id, ``value`` the JSON body."""
     return readings.select(F.col("server_id").alias("key"), M.encode_reading().alias("value"))

@@ -92,6 +92,16 @@ MESSAGES = T.StructType(
     ]
 )
 
+# A delivery that cannot become a reading, and why.
+DEAD_LETTERS = T.StructType(
+    [
+        T.StructField("message_id", T.LongType()),
+        T.StructField("publish_time", T.TimestampType()),
+        T.StructField("data", T.BinaryType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
 # The JSON body of a message; timestamp is kept as text and validated separately.
 MESSAGE_BODY = T.StructType(
     [T.StructField("timestamp", T.StringType())]

@@ -8,6 +8,7 @@ tables are partitioned by ``metric_date`` so report filters prune whole days.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens import schemas
@@ -55,6 +56,14 @@ def read_bronze(spark: SparkSession, root: str, name: str = schemas.BRONZE_TABLE
     return read_table(spark, root, name, schemas.BRONZE)
 
 
+def by_partition(df: DataFrame, column: str) -> DataFrame:
+    """Rows gathered by partition value before a write, so that each value gets few files.
+
+    Adaptive execution splits values with much data and merges small ones.
+    """
+    return df.hint("rebalance", F.col(column))
+
+
 def replace_table(df: DataFrame, root: str, name: str, partition_by: str | None = "metric_date") -> str:
     """Create or wholly replace a table from a query.
 
@@ -62,9 +71,10 @@ def replace_table(df: DataFrame, root: str, name: str, partition_by: str | None
     a consistent view read a table only after its refresh job has finished.
     """
     path = table_path(root, name)
-    writer = df.write.mode("overwrite")
     if partition_by and partition_by in df.columns:
-        writer = writer.partitionBy(partition_by)
+        writer = by_partition(df, partition_by).write.mode("overwrite").partitionBy(partition_by)
+    else:
+        writer = df.write.mode("overwrite")
     writer.parquet(path)
     return path
 
@@ -73,7 +83,8 @@ def replace_partitions(df: DataFrame, root: str, name: str, partition_by: str =
     """Overwrite only the ``partition_by`` values present in ``df``; other partitions stay as written."""
     path = table_path(root, name)
     (
-        df.write.mode("overwrite")
+        by_partition(df, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
         .parquet(path)
@@ -81,6 +92,27 @@ def replace_partitions(df: DataFrame, root: str, name: str, partition_by: str =
     return path
 
 
+def append_delivery(rows: DataFrame, path: str, delivery_id: str) -> None:
+    """Append one delivery to a table, idempotently.
+
+    The rows land in their own ``delivery=<id>`` partition through dynamic partition
+    overwrite: files already stored are never touched, a retried delivery replaces its own
+    earlier attempt instead of adding a second copy, and the commit publishes its files together.
+    """
+    (
+        rows.withColumn("delivery", F.lit(delivery_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("delivery")
+        .parquet(path)
+    )
+
+
+def append_bronze(batch: DataFrame, bronze_path: str, delivery_id: str) -> None:
+    """Append one delivered batch of readings to bronze; a retry replaces its first attempt."""
+    append_delivery(batch.select(*schemas.BRONZE_COLUMNS), bronze_path, delivery_id)
+
+
 def write_concurrently(writes) -> None:
     """Run independent table writes as concurrent Spark jobs and wait for all of them.
 

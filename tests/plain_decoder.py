@@ -24,6 +24,15 @@ IDENTITY = FIELDS[1:5]
 ISO = re.compile(r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$")
 
 
+class Number(float):
+    """A JSON number that remembers its spelling."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
 def _constant(name):
     return {"NaN": math.nan, "Infinity": math.inf, "-Infinity": -math.inf}[name]
 
@@ -37,7 +46,7 @@ def decode(data: bytes):
     if text.strip() == "":
         return None, "empty"
     try:
-        obj, _ = json.JSONDecoder(parse_constant=_constant).raw_decode(text.lstrip())
+        obj, _ = json.JSONDecoder(parse_constant=_constant, parse_float=Number, parse_int=Number).raw_decode(text.lstrip())
     except ValueError:
         return None, "json"
     if not isinstance(obj, dict):
@@ -55,9 +64,9 @@ def decode(data: bytes):
             return None, "measure"
     for name in IDENTITY:
         v = obj.get(name)
-        if isinstance(v, (bool, dict, list)):
+        if v is not None and not isinstance(v, (str, Number)):
             return None, "identity"
-        out[name] = v if v is None or isinstance(v, str) else json.dumps(v)
+        out[name] = v.text if isinstance(v, Number) else v
     ts = obj.get("timestamp")
     if ts is None:
         out["timestamp"] = None

@@ -25,3 +25,5 @@ def test_query_and_refresh_commands(data_dir):
     result = run_cli("refresh", "--root", root, "--tables", f"{out}/tables")
     for name in ("validated_server_metrics", "hourly_server_metrics", "server_health_summary", "location_performance"):
         assert name in result.stdout
+    run_cli("report", "worst_servers", "--tables", f"{out}/tables", "--out", f"{out}/worst", "--type", "web")
+    assert set(pq.read_table(f"{out}/worst").column("server_type").to_pylist()) == {"web"}

@@ -45,6 +45,11 @@ BODIES = [
     b'{"cpu_usage": true}',
     b'{"disk_io": "Infinity"}',
     b'{"network_in": "-NaN"}',
+    b'{"server_id":"a"} {"cpu_usage":"5"}',
+    b'{"server_id": "}{", "location": "x\\"}"} {"server_type": true}',
+    b'{"server_id": 1.50, "server_name": 1e3, "location": -0, "server_type": "2.50"}',
+    b'{"server_id": NaN}',
+    b'{"server_id": -Infinity}',
 ]
 
 
@@ -76,6 +81,15 @@ def test_decoder_matches_plain_decoder_on_made_up_bodies(deliveries):
     check_against_plain_decoder(messages.classify(deliveries).collect())
 
 
+def test_numbers_keep_their_spelling_and_trailing_text_is_ignored(deliveries):
+    rows = {bytes(r.data): r for r in messages.classify(deliveries).collect()}
+    followed = rows[b'{"server_id":"a"} {"cpu_usage":"5"}']
+    assert (followed.reason, followed.server_id, followed.cpu_usage) == (None, "a", None)
+    numbers = rows[b'{"server_id": 1.50, "server_name": 1e3, "location": -0, "server_type": "2.50"}']
+    assert (numbers.server_id, numbers.server_name, numbers.location, numbers.server_type) == ("1.50", "1e3", "-0", "2.50")
+    assert rows[b'{"server_id": NaN}'].reason is not None
+
+
 def test_decoder_matches_plain_decoder_on_odd_topic(spark, data_dir):
     topic = spark.read.schema(schemas.MESSAGES).parquet(f"{data_dir}/odd/metric_messages.parquet")
     check_against_plain_decoder(messages.classify(topic).collect())
