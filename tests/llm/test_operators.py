@@ -125,6 +125,18 @@ def test_fuzzy_passages_are_found(spark):
     assert by_id[2].text == "a b c d e"
 
 
+def passages(spark, rows):
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    return {row.doc_id: [(p.start, p.end, p.source) for p in row.passages] for row in found.collect()}
+
+
+def test_each_of_several_shared_passages_is_found(spark):
+    one, two, three = (" ".join(f"{name}{n}" for n in range(60)) for name in "pqr")
+    own = [" ".join(f"{name}{n}" for n in range(100)) for name in "xyz"]
+    found = passages(spark, [(1, f"{one} {own[0]} {two}"), (2, f"{one} {own[1]} {two}"), (3, three), (4, f"{own[2]} {three}")])
+    assert found == {1: [], 2: [(0, 60, 1), (160, 220, 1)], 3: [], 4: [(100, 160, 3)]}
+
+
 def test_shards_are_even_and_slots_gapless(docs):
     placed = sharding.shard(docs.withColumn("source", F.lit("same")), 5, ["source"]).collect()
     sizes = [sum(row.size for row in placed if row.shard == n) for n in range(5)]
