@@ -137,6 +137,15 @@ def test_each_of_several_shared_passages_is_found(spark):
     assert found == {1: [], 2: [(0, 60, 1), (160, 220, 1)], 3: [], 4: [(100, 160, 3)]}
 
 
+def test_passages_with_evenly_changed_words_are_found(spark):
+    rows = []
+    for n in range(20):
+        passage = [f"p{n}-{k}" for k in range(64)]
+        rows += [(n, " ".join(passage)), (100 + n, " ".join("new" if k % 8 == 7 else w for k, w in enumerate(passage)))]
+    found = passages(spark, rows)
+    assert all(found[100 + n] == [(0, 63, n)] for n in range(20))
+
+
 def test_shards_are_even_and_slots_gapless(docs):
     placed = sharding.shard(docs.withColumn("source", F.lit("same")), 5, ["source"]).collect()
     sizes = [sum(row.size for row in placed if row.shard == n) for n in range(5)]
