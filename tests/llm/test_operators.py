@@ -146,6 +146,16 @@ def test_passages_with_evenly_changed_words_are_found(spark):
     assert all(found[100 + n] == [(0, 63, n)] for n in range(20))
 
 
+def test_whole_passages_are_found_where_earlier_documents_have_the_parts(spark):
+    rows = []
+    for n in range(0, 200, 10):
+        left, right = (" ".join(f"{side}{n}-{k}" for k in range(30)) for side in "lr")
+        # The parts also come between the two whole copies.
+        rows += [(n + k, text) for k, text in enumerate([left, right, f"{left} {right}", left, right, f"{left} {right}"])]
+    found = passages(spark, rows)
+    assert all(found[n + 5] == [(0, 60, n + 2)] for n in range(0, 200, 10))
+
+
 def test_shards_are_even_and_slots_gapless(docs):
     placed = sharding.shard(docs.withColumn("source", F.lit("same")), 5, ["source"]).collect()
     sizes = [sum(row.size for row in placed if row.shard == n) for n in range(5)]
