@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm import bpe, decontamination, line_dedup, quality_rules, simhash
 from fleetlens.llm.queries import vocabulary_path
-from fleetlens.session import new_work_dir
+from fleetlens.session import ensure_checkpoint_dir, new_work_dir
 
 
 def _apart(docs: DataFrame) -> tuple[DataFrame, str, str]:
@@ -38,10 +38,15 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("first_id"))
-    return docs.join(first, docs.doc_id.eqNullSafe(first.first_id), "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group of near duplicates: the one with the smallest id, if any has an id."""
+    ensure_checkpoint_dir(spark)
+    rows, doc_id, text = _apart(docs)
+    # Ids may be missing or repeated, so rows are told apart by number; stored, so that the numbers stay.
+    numbered = rows.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    key = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), "row")
+    groups = simhash.near_duplicates(numbered.select(key.alias("doc_id"), F.col(text).alias("text")))
+    first = groups.where("doc_id.row = component_id.row").select("doc_id.row")
+    return numbered.join(first, "row", "left_semi").select(rows.columns).toDF(*docs.columns)
 
 
 def without_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

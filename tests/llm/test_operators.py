@@ -236,3 +236,14 @@ def test_pipeline_keeps_one_of_each_and_its_columns(spark):
     tokens = corpus_pipeline.tokens(spark, docs, folder)
     assert 0 < tokens.count() == docs.count() < documents.count()
     assert tokens.where("NOT exact").count() == 0
+
+
+def test_near_deduplication_keeps_different_texts_without_or_under_one_id(spark):
+    import corpus_pipeline
+
+    one, two, three, four = (" ".join(f"{name}{n}" for n in range(80)) for name in "pqrs")
+    rows = [(None, one), (None, two), (None, two), (7, three), (7, four), (5, one), (9, four)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
+    assert {(row.doc_id, row.text) for row in kept} == {(5, one), (None, two), (7, three), (7, four)}
+    assert len(kept) == 4
