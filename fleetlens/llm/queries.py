@@ -20,8 +20,11 @@ from fleetlens.llm import (
     passage_dedup,
     quality_classifier,
     quality_rules,
+    ranked_search,
+    resampling,
     sharding,
     simhash,
+    suffix_dedup,
 )
 
 
@@ -106,3 +109,27 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the long passages it shares, word for word or nearly, with earlier ones."""
     return passage_dedup.repeated_passages(_table(spark, sf_dir, "documents"))
+
+
+def repeated_strings_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur elsewhere too."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = suffix_dedup.repeated_ranges(docs).select(
+        "key",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        suffix_dedup.n_removed().alias("n_removed"),
+        F.size("ranges").cast("long").alias("n_spans"),
+        F.sha2(suffix_dedup.kept_bytes(), 256).alias("kept_sha256"),
+    )
+    return suffix_dedup.attach(docs, found)
+
+
+def benchmark_like_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A tenth of all documents of 20 words or more, drawn by how much they read like the benchmark."""
+    weighed = resampling.weights(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"), seed=2024)
+    return resampling.draw(weighed, F.col("n_features") >= 20, percent=10)
+
+
+def documents_for_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best, by their shared terms."""
+    return ranked_search.search(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
