@@ -19,7 +19,7 @@ Equal texts are looked at once. Runs and positions that already meet their like
 batch are settled there and send on one of them only, so a string that a third of all texts
 share reaches no task in bulk. Texts cross the network once, in one exchange that three stages
 read. Ranks are 64-bit names, which tell positions apart like the sorted numbers that they stand
-for; at the full length 31 more bits of a second name are compared.
+for; at the full length 16 bits of a second name are compared too.
 
 Defined results for odd input: null counts as empty; texts shorter than ``length`` bytes only
 keep their bytes; equal rows are copies of each other like any equal texts. Texts are read
@@ -113,7 +113,10 @@ def _bytes(value: pa.Scalar) -> np.ndarray:
 
 
 def _runs(texts: DataFrame, length: int) -> DataFrame:
-    """The runs of all texts: speaker's rank, name, text, first start, number of starts, whether known to repeat."""
+    """The runs of all texts: speaker's rank, name, text, place, and whether known to repeat.
+
+    The place is the first start, times ``length``, plus the number of starts.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,23 +130,25 @@ def _runs(texts: DataFrame, length: int) -> DataFrame:
             speaker, name, start, count, key = (np.concatenate(column) for column in zip(*parts, strict=True))
             known, later = _settle(name)
             speaker = np.where(later, _pair(key.view(np.uint64), start.astype(np.uint64)), speaker)
-            columns = [speaker.view(np.int64), name.view(np.int64), key, start, count.astype(np.int32), known]
-            yield _batch(["speaker", "name", "key", "start", "count", "known"], columns)
+            # Few different bytes a row: these rows are most of what crosses the network beside the texts.
+            columns = [speaker.view(np.int64), (name >> np.uint64(16)).view(np.int64), key, start * length + count, known]
+            yield _batch(["speaker", "name", "key", "place", "known"], columns)
 
-    return texts.mapInArrow(run, "speaker long, name long, key long, start long, count int, known boolean")
+    return texts.mapInArrow(run, "speaker long, name long, key long, place long, known boolean")
 
 
-def _compared(runs: DataFrame) -> DataFrame:
+def _compared(runs: DataFrame, length: int) -> DataFrame:
     """Per text, the runs that are repeated as a whole and those whose single strings need sorting."""
+    start, count = F.expr(f"place div {length}").alias("start"), F.expr(f"place % {length}").alias("count")
     same, spoken = Window.partitionBy("speaker", "name"), Window.partitionBy("speaker")
     return (
         runs.withColumns({"least": F.min("name").over(spoken), "most": F.max("name").over(spoken)})
-        .withColumns({"n": F.count("*").over(same), "nth": F.row_number().over(same.orderBy("key", "start"))})
+        .withColumns({"n": F.count("*").over(same), "nth": F.row_number().over(same.orderBy("key", "place"))})
         .withColumn("whole", F.col("known") | (F.col("n") > 1))
         .withColumn("open", (F.col("least") < F.col("most")) & (F.col("nth") == 1))
         .where("whole OR open")
         .groupBy("key")
-        .agg(F.collect_list(F.struct("start", "count", "whole", "open")).alias("runs"))
+        .agg(F.collect_list(F.struct(start, count, "whole", "open")).alias("runs"))
     )
 
 
@@ -176,7 +181,7 @@ def _strings(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
         known, later = _settle(name)
         name = np.where(later, _pair(key.view(np.uint64), start.astype(np.uint64)), name)
         keep = ~(later & whole)
-        check = (check >> np.uint64(33)).astype(np.int64)
+        check = (check >> np.uint64(48)).astype(np.int64)
         size = np.full(len(name), length)
         columns = [name.view(np.int64), check, key, start, size, known & ~whole, whole]
         return _batch(names, [column[keep] for column in columns])
@@ -211,7 +216,7 @@ def distinct_texts(df: DataFrame, text: str = "text") -> DataFrame:
 def repeated_ranges(df: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
     """Every different text with its repeated byte ranges: ``(key, text, ranges)``, end exclusive, in order."""
     texts = distinct_texts(df, text)
-    strings = _strings(texts, _compared(_runs(texts, length)), length)
+    strings = _strings(texts, _compared(_runs(texts, length), length), length)
     again = F.count("*").over(Window.partitionBy("name", "check")) > 1
     found = (
         strings.withColumn("known", F.col("known") | (again & ~F.col("helps")))
