@@ -88,9 +88,10 @@ def location_rollup(silver: DataFrame, now: dt.datetime | None = None) -> DataFr
 
 
 # Partial rollup: one pass over silver from which all three gold tables follow.
+PARTIAL_SUMS = ("rows", "flagged", "sum_cpu", "n_cpu", "sum_mem", "n_mem", "sum_disk", "n_disk", "net_in", "net_out")
 
 
-def partial_rollup(silver: DataFrame) -> DataFrame:
+def partial_rollup(silver: DataFrame, *more_keys: str) -> DataFrame:
     """Per server identity, date and hour: sums, non-null counts and maxima of the measures.
 
     Every gold figure is a sum, a count, a maximum or a ratio of those, so the three gold
@@ -107,7 +108,16 @@ def partial_rollup(silver: DataFrame) -> DataFrame:
         F.sum("network_in").alias("net_in"),
         F.sum("network_out").alias("net_out"),
     ]
-    return silver.groupBy(*IDENTITY, "metric_date", "hour_of_day").agg(*aggs)
+    return silver.groupBy(*IDENTITY, "metric_date", "hour_of_day", *more_keys).agg(*aggs)
+
+
+def combine_partials(partials: DataFrame) -> DataFrame:
+    """One partial rollup from several, such as those of different deliveries."""
+    peaks = {"max_cpu", "max_mem"}
+    figures = [c for c in partials.columns if c in peaks or c in PARTIAL_SUMS]
+    return partials.groupBy(*IDENTITY, "metric_date", "hour_of_day").agg(
+        *[(F.max(c) if c in peaks else F.sum(c)).alias(c) for c in figures]
+    )
 
 
 def _mean(short: str):

@@ -72,13 +72,16 @@ def audit_stamp(df: DataFrame, column: str, now: dt.datetime | None = None) -> D
     return df.withColumn(column, run_time(now))
 
 
-def enrich(df: DataFrame, now: dt.datetime | None = None) -> DataFrame:
-    """Add delay, utilisation flag, UTC date and hour, and the audit stamp in silver order."""
+def enrich(df: DataFrame, now: dt.datetime | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Add delay, utilisation flag, UTC date and hour, and the audit stamp in silver order, then ``keep``."""
     out = audit_stamp(calendar_parts(flag_high_utilization(processing_delay(df))), "silver_processing_timestamp", now)
-    return out.select(*SILVER_COLUMNS)
+    return out.select(*SILVER_COLUMNS, *keep)
 
 
-def silver_readings(bronze: DataFrame, now: dt.datetime | None = None) -> DataFrame:
-    """The whole silver table from bronze rows: one filter and one projection, no shuffle."""
-    bronze = normalize_timestamps(bronze.select(*BRONZE_COLUMNS))
-    return enrich(filter_valid_ranges(require_keys(bronze)), now)
+def silver_readings(bronze: DataFrame, now: dt.datetime | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The whole silver table from bronze rows: one filter and one projection, no shuffle.
+
+    ``keep`` names further columns to carry along, such as the delivery a row came with.
+    """
+    bronze = normalize_timestamps(bronze.select(*BRONZE_COLUMNS, *keep))
+    return enrich(filter_valid_ranges(require_keys(bronze)), now, keep)

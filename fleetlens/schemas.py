@@ -82,6 +82,35 @@ LOCATION = T.StructType(
     ]
 )
 
+# What one delivery adds to the figures of a server identity in an hour.
+PARTIALS = T.StructType(
+    [T.StructField(c, T.StringType()) for c in IDENTITY]
+    + [
+        T.StructField("metric_date", T.DateType()),
+        T.StructField("hour_of_day", T.LongType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("flagged", T.LongType()),
+        T.StructField("sum_cpu", T.DoubleType()),
+        T.StructField("n_cpu", T.LongType()),
+        T.StructField("sum_mem", T.DoubleType()),
+        T.StructField("n_mem", T.LongType()),
+        T.StructField("sum_disk", T.DoubleType()),
+        T.StructField("n_disk", T.LongType()),
+        T.StructField("max_cpu", T.DoubleType()),
+        T.StructField("max_mem", T.DoubleType()),
+        T.StructField("net_in", T.DoubleType()),
+        T.StructField("net_out", T.DoubleType()),
+    ]
+)
+
+# Deliveries that silver and gold have taken in, with the dates they touched.
+TAKEN = T.StructType(
+    [
+        T.StructField("dates", T.ArrayType(T.DateType())),
+        T.StructField("taken_at", T.TimestampType()),
+    ]
+)
+
 # One delivery from the message topic, as stored by a topic export.
 MESSAGES = T.StructType(
     [
@@ -129,6 +158,8 @@ SILVER_TABLE = "validated_server_metrics"
 HOURLY_TABLE = "hourly_server_metrics"
 HEALTH_TABLE = "server_health_summary"
 LOCATION_TABLE = "location_performance"
+PARTIALS_TABLE = "hourly_partials"
+TAKEN_TABLE = "taken_deliveries"
 
 TABLE_SCHEMAS = {
     BRONZE_TABLE: BRONZE,
@@ -139,4 +170,6 @@ TABLE_SCHEMAS = {
     HOURLY_TABLE: HOURLY,
     HEALTH_TABLE: HEALTH,
     LOCATION_TABLE: LOCATION,
+    PARTIALS_TABLE: PARTIALS,
+    TAKEN_TABLE: TAKEN,
 }

@@ -7,11 +7,13 @@ tables are partitioned by ``metric_date`` so report filters prune whole days.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens import schemas
+from fleetlens.session import new_work_dir
 
 
 def table_path(root: str, name: str) -> str:
@@ -92,6 +94,70 @@ def replace_partitions(df: DataFrame, root: str, name: str, partition_by: str =
     return path
 
 
+def read_deliveries(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table stored delivery by delivery, with its declared columns and ``delivery``; empty if not yet written."""
+    schema = T.StructType([*schemas.TABLE_SCHEMAS[name].fields, T.StructField("delivery", T.StringType())])
+    return _read_if_written(spark, table_path(root, name), schema)
+
+
+def _read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def empty_partition(spark: SparkSession, root: str, name: str, **values) -> None:
+    """Leave a partition of a table without rows, its subpartitions included.
+
+    ``values`` name the partition, outermost column first. Writing rows cannot do this: a dynamic
+    overwrite leaves partitions alone for which it has no rows.
+    """
+    fields = [field for field in schemas.TABLE_SCHEMAS[name].fields if field.name not in values]
+    folder = "/".join(f"{column}={value}" for column, value in values.items())
+    # A subpartition column writes no file at all, so the folder stays free of stray rows.
+    nothing = spark.createDataFrame([], T.StructType([*fields, T.StructField("_none", T.StringType())]))
+    nothing.write.mode("overwrite").partitionBy("_none").parquet(f"{table_path(root, name)}/{folder}")
+
+
+def replace_deliveries(kept: DataFrame, root: str, name: str, deliveries: list[str]) -> None:
+    """Replace whole ``deliveries`` of a table with the rows ``kept`` of them, which may be read from that table.
+
+    The rows are stored elsewhere first and noted beside the table. A replacement that was
+    interrupted is finished by ``finish_replacement``, so no rows are lost half way.
+    """
+    spark = kept.sparkSession
+    staged = new_work_dir(spark, "replacement")
+    kept.write.partitionBy("delivery").parquet(staged)
+    left = {row.delivery for row in spark.read.schema(kept.schema).parquet(staged).select("delivery").distinct().collect()}
+    note = [(staged, sorted(set(deliveries) - left))]
+    spark.createDataFrame(note, PENDING).coalesce(1).write.mode("overwrite").parquet(_pending(root, name))
+    finish_replacement(spark, root, name)
+
+
+PENDING = T.StructType([T.StructField("staged", T.StringType()), T.StructField("emptied", T.ArrayType(T.StringType()))])
+
+
+def _pending(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/_pending/{name}"
+
+
+def finish_replacement(spark: SparkSession, root: str, name: str) -> None:
+    """Carry out the replacement noted for a table, if any; doing so again changes nothing."""
+    notes = _read_if_written(spark, _pending(root, name), PENDING).collect()
+    for staged, emptied in notes:
+        schema = T.StructType([*schemas.TABLE_SCHEMAS[name].fields, T.StructField("delivery", T.StringType())])
+        rows = spark.read.schema(schema).parquet(staged).select(*schema.fieldNames())
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delivery")
+        writer.parquet(table_path(root, name))
+        for delivery in emptied:
+            empty_partition(spark, root, name, delivery=delivery)
+    if notes:
+        spark.createDataFrame([], PENDING).write.mode("overwrite").parquet(_pending(root, name))
+
+
 def append_delivery(rows: DataFrame, path: str, delivery_id: str) -> None:
     """Append one delivery to a table, idempotently.
 
