@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import string
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import rules
@@ -103,3 +105,29 @@ def negative_delay_servers(silver: DataFrame) -> DataFrame:
         .withColumn("negative_share", F.col("negative_rows") / F.col("readings"))
     )
 
+
+
+def one_per_reading(bronze: DataFrame, *more: str) -> DataFrame:
+    """Every reading once: rows that agree in all reading columns are copies, whenever they were ingested.
+
+    The earliest ingest time stays, and the least value of each column in ``more``. Hash
+    aggregation combines copies within each task first.
+    """
+    own = [c for c in BRONZE_COLUMNS if c != "ingest_timestamp"]
+    return bronze.groupBy(*own).agg(*[F.min(c).alias(c) for c in ("ingest_timestamp", *more)])
+
+
+UPPER, LOWER = string.ascii_uppercase, string.ascii_lowercase
+
+
+def spelling_map(silver: DataFrame, columns: tuple[str, ...] = ("server_type", "location")) -> DataFrame:
+    """Every spelling in ``columns`` with the most used spelling that means the same.
+
+    Spaces around a value and the case of A-Z carry no meaning. Readings are counted per
+    spelling first; only the different spellings are then compared.
+    """
+    values = silver.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("spelling")) for c in columns])))
+    used = values.where("spelling IS NOT NULL").groupBy("column_name", "spelling").agg(F.count("*").alias("readings"))
+    meaning = F.translate(F.trim("spelling"), UPPER, LOWER)
+    alike = Window.partitionBy("column_name", meaning).orderBy(F.desc("readings"), "spelling")
+    return used.withColumn("preferred", F.first("spelling").over(alike))

@@ -18,11 +18,12 @@ and hour instead of one per server.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlens.functions.timecols import MICROS_PER_HOUR
 from fleetlens.operators import reports
-from fleetlens.operators.scale import join_small, top_k_per_group
+from fleetlens.operators.scale import join_small, materialize, top_k_per_group
 from fleetlens.schemas import IDENTITY
 
 SELECTION = ["report_date", "_types", "_locations"]
@@ -32,13 +33,14 @@ def _normalized(list_col: str) -> Column:
     return F.array_sort(F.array_distinct(F.col(list_col)))
 
 
-def resolve_requests(requests: DataFrame, default_date: Column) -> DataFrame:
+def resolve_requests(requests: DataFrame, default_date: Column, *more: Column) -> DataFrame:
     """Add the report date (the request's, else ``default_date``) and the selection key."""
     return requests.select(
         "request_id",
         F.coalesce(F.col("metric_date"), default_date).alias("report_date"),
         _normalized("server_types").alias("_types"),
         _normalized("locations").alias("_locations"),
+        *more,
     )
 
 
@@ -198,3 +200,78 @@ def location_profile_per_request(requests: DataFrame, location: DataFrame, defau
     return _per_request(resolved, profile).select(
         "request_id", "location", "server_type", "avg_cpu", "avg_memory", "high_util_count", "high_util_pct"
     )
+
+
+# What a slice is reported by: rows, and per row whether it has a CPU value, the value, and the flag.
+FIGURES = ("rows", "with_cpu", "cpu", "flagged")
+
+
+# Readings without an ingest time count as known from the start.
+NEVER_LATE = -(1 << 62)
+
+
+def _with_known_date(requests: DataFrame, silver: DataFrame) -> DataFrame:
+    """``requests`` with the latest date of which any reading was known at ``requested_at``, in ``known_date``."""
+    since = F.min(F.coalesce(F.unix_micros("ingest_timestamp"), F.lit(NEVER_LATE))).alias("since")
+    days = silver.groupBy("metric_date").agg(since).select(F.collect_list(F.struct("metric_date", "since"))).scalar()
+    known = F.filter("_days", lambda day: day.since <= F.unix_micros("requested_at"))
+    latest = F.array_max(F.transform(known, lambda day: day.metric_date))
+    return requests.withColumn("_days", days).withColumn("known_date", latest).drop("_days")
+
+
+def changes_since_request(requests: DataFrame, silver: DataFrame) -> DataFrame:
+    """Each request's slice as it was known when asked for, beside the same slice now.
+
+    Readings and requests are put on one timeline per (date, type, location) group, readings by
+    ingest time, and running sums are read off where a request stands. A group's timeline is
+    summed hour by hour, with the totals of earlier hours added from a small table, so neither
+    a popular date nor a busy group is ordered in one task.
+    """
+    requests = _with_known_date(requests, silver)
+    resolved = materialize(resolve_requests(requests, F.col("known_date"), F.unix_micros("requested_at").alias("at")))
+    groups = _selection_groups(_selections(resolved), silver.select(*GROUP).distinct())
+    points = join_small(resolved, groups, SELECTION).select(
+        F.col("report_date").alias("metric_date"), F.col("_st").alias("server_type"), F.col("_loc").alias("location"), "at", "request_id"
+    )
+    readings = silver.select(
+        *GROUP,
+        F.coalesce(F.unix_micros("ingest_timestamp"), F.lit(NEVER_LATE)).alias("at"),
+        F.lit(1).cast("long").alias("rows"),
+        F.col("cpu_usage").isNotNull().cast("long").alias("with_cpu"),
+        F.coalesce("cpu_usage", F.lit(0.0)).alias("cpu"),
+        F.col("is_high_utilization").cast("long").alias("flagged"),
+    )
+    hour = F.floor(F.col("at") / MICROS_PER_HOUR).alias("hour")
+    timeline = readings.unionByName(points, allowMissingColumns=True).select("*", hour)
+    hours = timeline.groupBy(*GROUP, "hour").agg(*[F.sum(c).alias(c) for c in FIGURES])
+    earlier = Window.partitionBy(*GROUP).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy(*GROUP)
+    before = hours.select(
+        *[F.col(c).alias(f"_{c}") for c in (*GROUP, "hour")],
+        *[F.sum(c).over(earlier).alias(f"{c}_before") for c in FIGURES],
+        *[F.sum(c).over(everything).alias(f"{c}_now") for c in FIGURES],
+    )
+    # Readings that arrived at the very moment of a request were known to it: a range frame includes them.
+    within = Window.partitionBy(*GROUP, "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    standing = timeline.select("*", *[F.sum(c).over(within).alias(f"{c}_within") for c in FIGURES]).where("request_id IS NOT NULL")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*GROUP, "hour")]
+    zero = F.lit(0)
+    sums = standing.join(before, same).groupBy("request_id").agg(
+        *[F.sum(F.coalesce(f"{c}_before", zero) + F.coalesce(f"{c}_within", zero)).alias(f"{c}_then") for c in FIGURES],
+        *[F.sum(F.coalesce(f"{c}_now", zero)).alias(f"{c}_now") for c in FIGURES],
+    )
+
+    def mean(total: str, count: str) -> Column:
+        return F.when(F.col(count) > 0, F.col(total) / F.col(count))
+
+    return (
+        resolved.select("request_id", "report_date")
+        .join(sums, "request_id", "left")
+        .select(
+            "request_id",
+            "report_date",
+            *[F.coalesce(f"rows_{when}", zero).cast("long").alias(f"readings_{when}") for when in ("then", "now")],
+            *[mean(f"cpu_{when}", f"with_cpu_{when}").alias(f"avg_cpu_{when}") for when in ("then", "now")],
+            *[(mean(f"flagged_{when}", f"rows_{when}") * 100).alias(f"high_utilization_percentage_{when}") for when in ("then", "now")],
+        )
+    )

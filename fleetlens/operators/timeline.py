@@ -189,3 +189,39 @@ def daily_availability(silver: DataFrame, slot_minutes: int = 10) -> DataFrame:
         F.sum("_rows").cast("long").alias("readings"),
         (F.count(F.lit(1)) / slots_per_day * 100).alias("availability_pct"),
     )
+
+
+def hourly_series(silver: DataFrame) -> DataFrame:
+    """Complete hourly load per server, from its first to its last date, with missing hours filled.
+
+    An hour without CPU (or memory) values takes the mean of the server's latest earlier hour
+    that has some, and is marked. Dates on which no server reported are left out, so one unset
+    clock adds no empty decades. Readings are combined per hour first; the ordered scan holds one
+    row per hour of a server's time, however many readings it sends.
+    """
+    hours = silver.groupBy("server_id", "metric_date", "hour_of_day").agg(
+        F.count("*").alias("_n"), F.avg("cpu_usage").alias("_cpu"), F.avg("memory_usage").alias("_memory")
+    )
+    days = silver.select(F.sort_array(F.collect_set("metric_date"))).scalar()
+    spans = silver.groupBy("server_id").agg(F.min("metric_date").alias("_first"), F.max("metric_date").alias("_last"))
+    own_days = F.filter(F.col("_days"), lambda day: day.between(F.col("_first"), F.col("_last")))
+    grid = (
+        spans.withColumn("_days", days)
+        .select("server_id", F.explode(own_days).alias("metric_date"))
+        .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(23).cast("long"))).alias("hour_of_day"))
+    )
+    so_far = Window.partitionBy("server_id").orderBy("metric_date", "hour_of_day")
+
+    def filled(name: str):
+        return F.last(name, ignorenulls=True).over(so_far)
+
+    return grid.join(hours, ["server_id", "metric_date", "hour_of_day"], "left").select(
+        "server_id",
+        "metric_date",
+        "hour_of_day",
+        F.coalesce("_n", F.lit(0).cast("long")).alias("readings"),
+        filled("_cpu").alias("avg_cpu"),
+        (F.col("_cpu").isNull() & filled("_cpu").isNotNull()).alias("cpu_filled"),
+        filled("_memory").alias("avg_memory"),
+        (F.col("_memory").isNull() & filled("_memory").isNotNull()).alias("memory_filled"),
+    )

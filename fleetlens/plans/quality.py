@@ -126,3 +126,13 @@ def health_score_trends(spark: SparkSession, root: str) -> DataFrame:
     from fleetlens.operators.gold import health_summary
 
     return distributions.score_trends(health_summary(silver_table(spark, root)))
+
+
+def dimension_spelling_map(spark: SparkSession, root: str) -> DataFrame:
+    """Spellings of server types and locations, each with the most used one that means the same."""
+    return quality.spelling_map(silver_table(spark, root))
+
+
+def gap_free_hourly_series(spark: SparkSession, root: str) -> DataFrame:
+    """Complete hourly CPU and memory series per server, with missing hours filled and marked."""
+    return timeline.hourly_series(silver_table(spark, root))

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import gold, history, reports
+from fleetlens.operators import gold, history, reports, silver
 from fleetlens.operators import requests as req
 from fleetlens.operators.scale import materialize
+from fleetlens.plans.layers import late_bronze, silver_table
 from fleetlens.plans.layers import requests as read_requests
-from fleetlens.plans.layers import silver_table
 
 
 def worst_servers_by_date(spark: SparkSession, root: str) -> DataFrame:
@@ -73,3 +73,9 @@ def location_profile_per_request(spark: SparkSession, root: str) -> DataFrame:
     sil = silver_table(spark, root)
     loc = materialize(gold.location_rollup(sil))
     return req.location_profile_per_request(read_requests(spark, root), loc, reports.latest_date(loc))
+
+
+def report_changes_since_request(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored request's slice as known when it was asked for, beside the same slice now."""
+    both = silver_table(spark, root).unionByName(silver.silver_readings(late_bronze(spark, root)))
+    return req.changes_since_request(read_requests(spark, root), both)
