@@ -7,6 +7,10 @@
     python -m fleetlens publish --root /data/raw --target metrics --format kafka --option kafka.bootstrap.servers=host:9092
     python -m fleetlens report worst_servers --tables /data/tables --out /data/reports/worst --date 2026-03-15 --type web --location europe
     python -m fleetlens layers --tables /data/tables --checkpoints /data/ck --interval "15 minutes"
+    python -m fleetlens merge --tables /data/tables
+    python -m fleetlens withdraw --tables /data/tables --delivery 2026-03-22
+    python -m fleetlens expire --tables /data/tables --before 2026-01-01
+    python -m fleetlens mend --tables /data/tables
 """
 
 from __future__ import annotations
@@ -84,6 +88,20 @@ def main(argv=None) -> None:
     lay.add_argument("--checkpoints", required=True)
     lay.add_argument("--interval", default="15 minutes")
 
+    upkeep = {
+        "merge": "take new deliveries in bronze into silver and gold",
+        "withdraw": "take a faulty delivery out of all tables",
+        "expire": "drop old readings, while gold keeps counting them",
+        "mend": "give dead letters a second chance",
+    }
+    for command, what in upkeep.items():
+        u = sub.add_parser(command, help=what)
+        u.add_argument("--tables", required=True)
+        if command == "withdraw":
+            u.add_argument("--delivery", required=True)
+        if command == "expire":
+            u.add_argument("--before", required=True, type=dt.date.fromisoformat, help="first date to keep")
+
     args = parser.parse_args(argv)
     spark = build_session(cluster=not args.local)
 
@@ -121,11 +139,24 @@ def main(argv=None) -> None:
         start_ingest(
             deliveries,
             table_path(args.tables, schemas.BRONZE_TABLE),
-            table_path(args.tables, "dead_letter_messages"),
+            table_path(args.tables, schemas.DEAD_LETTER_TABLE),
             f"{args.checkpoints}/ingest",
             Trigger(interval=args.interval),
         )
         spark.streams.awaitAnyTermination()
+    elif args.command == "mend":
+        from fleetlens.plans.continuous import reprocess_dead_letters
+
+        print(reprocess_dead_letters(spark, args.tables).count(), "readings mended")
+    elif args.command in upkeep:
+        from fleetlens.plans import upkeep as jobs
+
+        if args.command == "merge":
+            print("taken in:", *jobs.refresh(spark, args.tables))
+        elif args.command == "withdraw":
+            jobs.withdraw(spark, args.tables, args.delivery)
+        else:
+            jobs.expire(spark, args.tables, args.before)
     elif args.command == "layers":
         from fleetlens.sources.tables import table_path
         from fleetlens.streaming import Trigger

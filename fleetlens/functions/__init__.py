@@ -1 +1 @@
-"""Column expressions shared by the operators; all are built-in Spark expressions."""
+"""Column expressions shared by the operators: built-in Spark expressions, but for the mending of dead letters."""

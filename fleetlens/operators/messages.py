@@ -15,9 +15,12 @@ from fleetlens.operators.silver import run_time
 from fleetlens.schemas import BRONZE_COLUMNS, IDENTITY, MEASURES
 
 
-def classify(messages: DataFrame) -> DataFrame:
+def classify(messages: DataFrame, more_fields: tuple[str, ...] = (), keep: tuple[str, ...] = ()) -> DataFrame:
     """Every delivery with its decoded fields and a ``reason`` (null when it decodes).
 
+    ``more_fields`` are text fields that agents may send beside the ten of a reading; ``keep``
+    names columns to carry along.
+
     The body is parsed once per delivery. The decoded fields leave through ``inline`` of a
     one-element array, which the optimizer does not inline into later filters, so routing
     on ``reason`` does not parse the body a second time.
@@ -28,20 +31,22 @@ def classify(messages: DataFrame) -> DataFrame:
         "publish_time",
         "attr_server_id",
         "data",
+        *keep,
         text.alias("_text"),
-    ).select("*", M.parse_body(F.col("_text")).alias("_body"), M.body_keys(F.col("_text")).alias("_keys"))
+    ).select("*", M.parse_body(F.col("_text"), more_fields).alias("_body"), M.body_keys(F.col("_text")).alias("_keys"))
     decoded = F.struct(
-        M.dead_letter_reason(F.col("_text"), F.col("_body"), F.col("_keys")).alias("reason"),
+        M.dead_letter_reason(F.col("_text"), F.col("_body"), F.col("_keys"), more_fields).alias("reason"),
         M.parse_timestamp(F.col("_body.timestamp")).alias("timestamp"),
         *[M.identity_value(F.col("_text"), c, F.col(f"_body.{c}")).alias(c) for c in IDENTITY],
         *[F.col(f"_body.{c}").alias(c) for c in MEASURES],
+        *[M.identity_value(F.col("_text"), c, F.col(f"_body.{c}")).alias(c) for c in more_fields],
     )
-    return staged.select("message_id", "publish_time", "attr_server_id", "data", F.inline(F.array(decoded)))
+    return staged.select("message_id", "publish_time", "attr_server_id", "data", *keep, F.inline(F.array(decoded)))
 
 
-def decoded(classified: DataFrame) -> DataFrame:
+def decoded(classified: DataFrame, more_fields: tuple[str, ...] = ()) -> DataFrame:
     """The readings among classified deliveries."""
-    return classified.where(F.col("reason").isNull()).select("message_id", *IDENTITY, "timestamp", *MEASURES)
+    return classified.where(F.col("reason").isNull()).select("message_id", *IDENTITY, "timestamp", *MEASURES, *more_fields)
 
 
 def rejected(classified: DataFrame) -> DataFrame:
@@ -59,6 +64,24 @@ def dead_letters(messages: DataFrame) -> DataFrame:
     return rejected(classify(messages))
 
 
+def mend(dead: DataFrame, *keep: str) -> DataFrame:
+    """Dead letters classified again once harmless faults are mended: unknown fields, numbers sent as text.
+
+    Rows with a null ``reason`` now decode; the others have the reason they still fail for. The
+    body as it was sent is in ``as_sent``.
+    """
+    body = M.mended(M.body_text(F.col("data")))
+    repaired = dead.select(
+        "message_id",
+        "publish_time",
+        F.lit(None).cast("string").alias("attr_server_id"),
+        F.coalesce(body.cast("binary"), F.col("data")).alias("data"),
+        F.col("data").alias("as_sent"),
+        *keep,
+    )
+    return classify(repaired, keep=("as_sent", *keep))
+
+
 def dead_letter_reasons(messages: DataFrame) -> DataFrame:
     """Dead-lettered deliveries per UTC publish date and kind of failure.
 

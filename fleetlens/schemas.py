@@ -14,6 +14,12 @@ BRONZE = T.StructType(
 )
 BRONZE_COLUMNS = BRONZE.fieldNames()
 
+
+def widened_bronze(*more_fields: str) -> T.StructType:
+    """Bronze with further text columns; files written before they existed read as null there."""
+    return T.StructType([*BRONZE.fields, *(T.StructField(name, T.StringType()) for name in more_fields)])
+
+
 SILVER = T.StructType(
     [T.StructField(c, T.StringType()) for c in IDENTITY]
     + [T.StructField("timestamp", T.TimestampType())]
@@ -152,6 +158,7 @@ REPORT_REQUESTS = T.StructType(
 # Table names as they are stored under a data root.
 BRONZE_TABLE = "raw_server_metrics"
 LATE_BRONZE_TABLE = "late_server_metrics"
+DEAD_LETTER_TABLE = "dead_letter_messages"
 MESSAGES_TABLE = "metric_messages"
 REQUESTS_TABLE = "report_requests"
 SILVER_TABLE = "validated_server_metrics"
@@ -165,6 +172,7 @@ TABLE_SCHEMAS = {
     BRONZE_TABLE: BRONZE,
     LATE_BRONZE_TABLE: BRONZE,
     MESSAGES_TABLE: MESSAGES,
+    DEAD_LETTER_TABLE: DEAD_LETTERS,
     REQUESTS_TABLE: REPORT_REQUESTS,
     SILVER_TABLE: SILVER,
     HOURLY_TABLE: HOURLY,

@@ -8,6 +8,7 @@ import tempfile
 import pyarrow.parquet as pq
 
 import fleetlens
+from fleetlens.__main__ import main
 
 
 def run_cli(*args):
@@ -27,3 +28,17 @@ def test_query_and_refresh_commands(data_dir):
         assert name in result.stdout
     run_cli("report", "worst_servers", "--tables", f"{out}/tables", "--out", f"{out}/worst", "--type", "web")
     assert set(pq.read_table(f"{out}/worst").column("server_type").to_pylist()) == {"web"}
+
+
+def test_upkeep_commands(spark, data_dir, tmp_path):
+    from fleetlens import schemas
+    from fleetlens.sources.tables import append_bronze, read_bronze, read_table, table_path
+
+    tables = str(tmp_path)
+    append_bronze(read_bronze(spark, f"{data_dir}/odd"), table_path(tables, schemas.BRONZE_TABLE), "first")
+    main(["--local", "merge", "--tables", tables])
+    reported = read_table(spark, tables, schemas.HEALTH_TABLE).count()
+    main(["--local", "expire", "--tables", tables, "--before", "2026-03-09"])
+    assert read_table(spark, tables, schemas.HEALTH_TABLE).count() == reported > 0
+    main(["--local", "withdraw", "--tables", tables, "--delivery", "first"])
+    assert read_table(spark, tables, schemas.HEALTH_TABLE).count() == 0
