@@ -24,7 +24,7 @@ import codecs
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import cached_property
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +33,13 @@ from pyspark.sql.types import StructType
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Bounds on what a Python worker keeps. When a table is full it is emptied and filled again
-# as needed; results do not change.
-MAX_KNOWN = 250_000
+# Bounds on what a Python worker keeps. A full table loses its older half, or all arcs, and is
+# filled again as needed; results do not change.
+MAX_KNOWN = 200_000
+MAX_ARCS = 300_000
+
+# Rows handled at a time within an Arrow batch.
+ROWS = 500
 
 
 def load_ranks(lines: list[str]) -> dict[bytes, int]:
@@ -57,6 +61,9 @@ class MergeTransducer:
                 self.starts.setdefault(token[:cut], rank)
                 self.ends.setdefault(token[cut:], rank)
         self.edges: tuple[dict, dict] = ({}, {})
+        # Arcs worked out so far, by state and next token.
+        self.arcs: dict[int, bool] = {}
+        self.size = len(ranks)
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two tokens whose merge made ``token`` (None for a single byte)."""
@@ -85,19 +92,19 @@ class MergeTransducer:
         before, after = self.edges[1].get(left), self.edges[0].get(right)
         before = self._edge(left, True) if before is None else before
         after = self._edge(right, False) if after is None else after
-        for a, used_a in before:
-            for b, used_b in after:
-                across = self.ranks.get(a + b)
-                if across is not None and across < used_a and across <= used_b:
-                    return False
-        return True
+        ranks = self.ranks
+        fits = not any(ranks.get(a + b, used_a) < used_a and ranks[a + b] <= used_b for a, used_a in before for b, used_b in after)
+        if len(self.arcs) >= MAX_ARCS:
+            self.arcs.clear()
+        self.arcs[left * self.size + right] = fits
+        return fits
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of ``piece``. A piece that is itself a token stays whole."""
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        ranks, starts = self.ranks, self.starts
+        ranks, starts, arcs, states = self.ranks, self.starts, self.arcs, self.size
         path: list[int] = []
         borders = [0]
         dead: set[int] = set()  # borders from which no path leads to the end
@@ -109,12 +116,14 @@ class MergeTransducer:
                 while end < size and piece[start : end + 1] in starts:
                     end += 1
                 end = min(end + 1, size)
+            state = path[-1] * states if path else -1
             while end > start:
                 token = ranks.get(piece[start:end])
                 if token is not None and end not in dead:
-                    if not path:
+                    if state < 0:
                         break
-                    if self._arc(path[-1], token):
+                    fits = arcs.get(state + token)
+                    if fits or fits is None and self._arc(path[-1], token):
                         break
                 end -= 1
             if end > start:
@@ -188,7 +197,8 @@ class Encoder:
 def _remember(table: dict[str, bytes], text: str, ids: bytes) -> None:
     if len(text) < 40:
         if len(table) >= MAX_KNOWN:
-            table.clear()
+            for old in list(islice(table, MAX_KNOWN // 2)):
+                del table[old]
         table[text] = ids
 
 
@@ -215,6 +225,13 @@ class Vocabulary:
         return sorted(self.ranks, key=self.ranks.__getitem__)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of few rows, so that little is held at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS):
+            yield batch.slice(at, ROWS)
+
+
 def _vocabulary(df: DataFrame, path: str):
     """The vocabulary, read by Spark and broadcast; its size is that of the file (about 1 MB)."""
     lines = [row.value for row in df.sparkSession.read.text(path).collect()]
@@ -232,7 +249,7 @@ def encode(df: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value.encoder
-        for batch in batches:
+        for batch in _parts(batches):
             packed = [encoder.encode(value.as_py() or "") for value in batch.column(text)]
             ends = np.cumsum([0, *map(len, packed)]) // 4
             flat = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(packed))])
@@ -250,10 +267,11 @@ def decode(df: DataFrame, vocabulary: str, ids: str = "ids", text: str = "decode
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = shared.value.tokens
-        for batch in batches:
+        for batch in _parts(batches):
             column = batch.column(ids)
-            flat, ends = column.values.to_numpy(zero_copy_only=False).tolist(), column.offsets.to_pylist()
-            texts = pa.array(["".join(decode_stream(tokens, [flat[a:b]])) for a, b in pairwise(ends)], pa.string())
+            flat, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_pylist()
+            found = ["".join(decode_stream(tokens, [flat[a:b].tolist()])) for a, b in pairwise(ends)]
+            texts = pa.array(found, pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, text])
 
     return df.mapInArrow(run, schema)
