@@ -31,6 +31,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from fleetlens.llm.batches import smaller
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Bounds on what a Python worker keeps. A full table loses its older half, or all arcs, and is
@@ -225,13 +227,6 @@ class Vocabulary:
         return sorted(self.ranks, key=self.ranks.__getitem__)
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches of few rows, so that little is held at a time."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, ROWS):
-            yield batch.slice(at, ROWS)
-
-
 def _vocabulary(df: DataFrame, path: str):
     """The vocabulary, read by Spark and broadcast; its size is that of the file (about 1 MB)."""
     lines = [row.value for row in df.sparkSession.read.text(path).collect()]
@@ -249,7 +244,7 @@ def encode(df: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value.encoder
-        for batch in _parts(batches):
+        for batch in smaller(batches, ROWS):
             packed = [encoder.encode(value.as_py() or "") for value in batch.column(text)]
             ends = np.cumsum([0, *map(len, packed)]) // 4
             flat = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(packed))])
@@ -267,7 +262,7 @@ def decode(df: DataFrame, vocabulary: str, ids: str = "ids", text: str = "decode
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = shared.value.tokens
-        for batch in _parts(batches):
+        for batch in smaller(batches, ROWS):
             column = batch.column(ids)
             flat, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_pylist()
             found = ["".join(decode_stream(tokens, [flat[a:b].tolist()])) for a, b in pairwise(ends)]
