@@ -6,9 +6,9 @@ word is hit when it lies in a run that covers a whole window: ``window`` consecu
 of an item, or all words of a shorter item. Documents whose hit words exceed the coverage
 limit are contaminated; ``remove_spans`` cuts the hit stretches out of texts.
 
-Benchmarks larger than ``BLOCK_WORDS`` words are split into blocks of whole items and the
-documents pass through one automaton after the other in the same stage, so what is sent to
-the tasks at a time has a fixed bound.
+Benchmarks larger than ``BLOCK_WORDS`` words are split into blocks of whole items. The documents
+are run against one block after the other and stored in between, so neither the driver nor a
+task holds more than one block at a time.
 
 Defined results for odd input: null, empty and wordless texts have no words and are clean;
 items without words match nothing; repeated items count once per item id. Texts and items
@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetlens.session import ensure_checkpoint_dir
+
 WINDOW = 13
 MIN_COVERAGE_PERCENT = 5
 BLOCK_WORDS = 500_000
@@ -162,30 +164,38 @@ def find_hits(
     window: int = WINDOW,
 ) -> DataFrame:
     """``docs`` with ``n_words``, ``hits`` (word ranges, end exclusive) and ``items`` (ids as text, sorted)."""
-    context = docs.sparkSession.sparkContext
-    shared = [context.broadcast(block) for block in _blocks(benchmark, item_id, item_text)]
-    docs = docs.drop("n_words", "hits", "items")
-    names = docs.columns
+    blocks = _blocks(benchmark, item_id, item_text)
+    found = _find_block(docs.drop("n_words", "hits", "items"), next(blocks), text, window)
+    for block in blocks:
+        ensure_checkpoint_dir(docs.sparkSession)
+        found = _find_block(found.checkpoint(), block, text, window, again=True)
+    return found
+
+
+def _find_block(docs: DataFrame, block: list, text: str, window: int, again: bool = False) -> DataFrame:
+    """``find_hits`` for one block of items; ``again`` adds to what blocks before it have found."""
+    shared = docs.sparkSession.sparkContext.broadcast(block)
+    names = docs.columns[:-3] if again else docs.columns
     added = "n_words long, hits array<struct<start:int,end:int>>, items array<string>"
-    schema = StructType([*docs.schema.fields, *StructType.fromDDL(added).fields])
+    schema = StructType([*docs.schema.fields[: len(names)], *StructType.fromDDL(added).fields])
     spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automata = [ItemAutomaton(block.value, window) for block in shared]
+        automaton = ItemAutomaton(shared.value, window)
         for batch in batches:
             counts, hits, items = [], [], []
-            for value in batch.column(text):
+            for row, value in enumerate(batch.column(text)):
                 sequence = words(value.as_py())
-                spans, found = [], set()
-                for automaton in automata:
-                    own, numbers = automaton.hits(sequence)
-                    spans += own
-                    found.update(str(automaton.ids[n]) for n in numbers)
+                spans, numbers = automaton.hits(sequence)
+                found = {str(automaton.ids[n]) for n in numbers}
+                if again:
+                    spans += [(hit["start"], hit["end"]) for hit in batch.column("hits")[row].as_py()]
+                    found.update(batch.column("items")[row].as_py())
                 counts.append(len(sequence))
                 hits.append([{"start": a, "end": b} for a, b in merge(spans)])
                 items.append(sorted(found))
             columns = [pa.array(counts, pa.int64()), pa.array(hits, spans_type), pa.array(items, pa.list_(pa.string()))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=[*names, "n_words", "hits", "items"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(names)], *columns], names=[*names, "n_words", "hits", "items"])
 
     return docs.mapInArrow(run, schema)
 

@@ -84,7 +84,9 @@ def test_simhash_groups_equal_brute_force(docs):
         assert row.component_id == min(ids, default=None)
 
 
-def test_decontamination_equals_brute_force(spark, docs):
+@pytest.mark.parametrize("block_words", [decontamination.BLOCK_WORDS, 10])
+def test_decontamination_equals_brute_force(spark, docs, monkeypatch, block_words):
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", block_words)
     items = [(1, " ".join(re.split(r"\s+", prose(3, 80))[10:40])), (2, "w1 w2"), (3, ""), (4, None), (4, "w1, W2")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = decontamination.find_hits(docs, benchmark).withColumn("n_hit", decontamination.n_hit())
