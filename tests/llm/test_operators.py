@@ -158,6 +158,16 @@ def test_whole_passages_are_found_where_earlier_documents_have_the_parts(spark):
     assert all(found[n + 5] == [(0, 60, n + 2)] for n in range(0, 200, 10))
 
 
+def test_documents_without_an_id_come_back_as_they_are(spark):
+    text = " ".join(f"word{n}" for n in range(80))
+    rows = [(None, text), (None, text), (1, text), (2, text), (3, None), (None, None), (None, "")]
+    out = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row.text or "-", row.n_words, len(row.passages)) for row in out if row.doc_id is None) == sorted(
+        [(text, 80, 0), (text, 80, 0), ("-", 0, 0), ("-", 0, 0)]
+    )
+    assert {row.doc_id: row.text for row in out if row.doc_id is not None} == {1: text, 2: "", 3: None}
+
+
 def test_shards_are_even_and_slots_gapless(docs):
     placed = sharding.shard(docs.withColumn("source", F.lit("same")), 5, ["source"]).collect()
     sizes = [sum(row.size for row in placed if row.shard == n) for n in range(5)]
