@@ -10,6 +10,8 @@
     python -m fleetlens merge --tables /data/tables
     python -m fleetlens withdraw --tables /data/tables --delivery 2026-03-22
     python -m fleetlens expire --tables /data/tables --before 2026-01-01
+    python -m fleetlens settle --tables /data/tables --before 2026-03-01
+    python -m fleetlens dashboard --root /data/raw --tables /data/tables --out /data/reports/page
     python -m fleetlens mend --tables /data/tables
 """
 
@@ -23,7 +25,7 @@ from fleetlens import schemas
 from fleetlens.session import build_session
 from fleetlens.sources.streams import DEFAULT_BATCH_MESSAGES
 
-QUERY_MODULES = ("layers", "quality", "reports_history", "topic", "learned", "dashboard", "refresh", "continuous")
+QUERY_MODULES = ("layers", "quality", "reports_history", "topic", "learned", "dashboard", "refresh", "continuous", "stored")
 
 
 # Reports over stored gold that take a date, server types and locations.
@@ -83,6 +85,11 @@ def main(argv=None) -> None:
     rep.add_argument("--type", action="append", default=[], help="server type to include; repeat for more")
     rep.add_argument("--location", action="append", default=[], help="location to include; repeat for more")
 
+    page = sub.add_parser("dashboard", help="all panels for the latest stored request, from the stored gold tables")
+    page.add_argument("--root", required=True, help="folder holding report_requests.parquet")
+    page.add_argument("--tables", required=True)
+    page.add_argument("--out", required=True)
+
     lay = sub.add_parser("layers", help="continuous silver append and touched-date gold refresh")
     lay.add_argument("--tables", required=True)
     lay.add_argument("--checkpoints", required=True)
@@ -92,6 +99,7 @@ def main(argv=None) -> None:
         "merge": "take new deliveries in bronze into silver and gold",
         "withdraw": "take a faulty delivery out of all tables",
         "expire": "drop old readings, while gold keeps counting them",
+        "settle": "merge the figures of deliveries taken in before a date",
         "mend": "give dead letters a second chance",
     }
     for command, what in upkeep.items():
@@ -101,6 +109,8 @@ def main(argv=None) -> None:
             u.add_argument("--delivery", required=True)
         if command == "expire":
             u.add_argument("--before", required=True, type=dt.date.fromisoformat, help="first date to keep")
+        if command == "settle":
+            u.add_argument("--before", required=True, type=dt.date.fromisoformat, help="first UTC date whose deliveries stay apart")
 
     args = parser.parse_args(argv)
     spark = build_session(cluster=not args.local)
@@ -112,6 +122,11 @@ def main(argv=None) -> None:
 
         report = getattr(stored, args.name)(spark, args.tables, args.date, args.type, args.location)
         report.write.mode("overwrite").parquet(args.out)
+    elif args.command == "dashboard":
+        from fleetlens.plans import layers, stored
+
+        panels = stored.dashboard(spark, args.tables, layers.requests(spark, args.root))
+        panels.write.mode("overwrite").parquet(args.out)
     elif args.command == "publish":
         from fleetlens.operators.messages import encode_readings
         from fleetlens.sources.streams import publish_messages
@@ -155,6 +170,9 @@ def main(argv=None) -> None:
             print("taken in:", *jobs.refresh(spark, args.tables))
         elif args.command == "withdraw":
             jobs.withdraw(spark, args.tables, args.delivery)
+        elif args.command == "settle":
+            before = dt.datetime.combine(args.before, dt.time(), dt.timezone.utc)
+            print("settled:", *jobs.settle(spark, args.tables, before))
         else:
             jobs.expire(spark, args.tables, args.before)
     elif args.command == "layers":

@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 
 from fleetlens import schemas
 from fleetlens.operators import reports
-from fleetlens.session import use_utc
+from fleetlens.plans.dashboard import dashboard_panels
+from fleetlens.plans.layers import bronze
+from fleetlens.plans.layers import requests as read_requests
+from fleetlens.plans.refresh import rebuild_layers
+from fleetlens.session import new_work_dir, use_utc
 from fleetlens.sources.tables import read_table
 
 
@@ -82,3 +86,19 @@ def location_profile(spark: SparkSession, tables_root: str, date=None, types=(),
 def cpu_matrix(spark: SparkSession, tables_root: str, date=None, types=(), locations=()) -> DataFrame:
     """A selection's mean CPU as a location-by-type matrix."""
     return reports.cpu_matrix(location_profile(spark, tables_root, date, types, locations))
+
+
+def dashboard(spark: SparkSession, tables_root: str, requests: DataFrame) -> DataFrame:
+    """Every dashboard panel for the latest of ``requests``, as (panel, position, content JSON).
+
+    Only the filter lists read more than the chosen day, and of other days only the column they list.
+    """
+    names = (schemas.HEALTH_TABLE, schemas.HOURLY_TABLE, schemas.LOCATION_TABLE)
+    return dashboard_panels(requests, *(_gold(spark, tables_root, name) for name in names))
+
+
+def stored_dashboard_load(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the stored tables from the bronze table under ``root``, then answer one dashboard load from them."""
+    tables_root = new_work_dir(spark, "dashboard")
+    rebuild_layers(bronze(spark, root), tables_root)
+    return dashboard(spark, tables_root, read_requests(spark, root))

@@ -114,6 +114,7 @@ TAKEN = T.StructType(
     [
         T.StructField("dates", T.ArrayType(T.DateType())),
         T.StructField("taken_at", T.TimestampType()),
+        T.StructField("settled", T.BooleanType()),
     ]
 )
 

@@ -7,6 +7,8 @@ tables are partitioned by ``metric_date`` so report filters prune whole days.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,11 +134,17 @@ def replace_deliveries(kept: DataFrame, root: str, name: str, deliveries: list[s
     staged = new_work_dir(spark, "replacement")
     kept.write.partitionBy("delivery").parquet(staged)
     left = {row.delivery for row in spark.read.schema(kept.schema).parquet(staged).select("delivery").distinct().collect()}
-    note = [(staged, sorted(set(deliveries) - left))]
-    spark.createDataFrame(note, PENDING).coalesce(1).write.mode("overwrite").parquet(_pending(root, name))
+    write_notes(spark, root, name, [(staged, sorted(set(deliveries) - left))])
     finish_replacement(spark, root, name)
 
 
+def replace_date(rows: DataFrame, root: str, name: str, day: dt.date) -> None:
+    """Replace all that a table kept by date and delivery has of one date; ``rows`` are read from elsewhere."""
+    writer = rows.where(F.col("metric_date") == F.lit(day)).drop("metric_date").write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "static").partitionBy("delivery").parquet(f"{table_path(root, name)}/metric_date={day}")
+
+
+# Where the new rows of a table are stored, and the deliveries that are left without rows of their own.
 PENDING = T.StructType([T.StructField("staged", T.StringType()), T.StructField("emptied", T.ArrayType(T.StringType()))])
 
 
@@ -144,9 +152,19 @@ def _pending(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/_pending/{name}"
 
 
+def read_notes(spark: SparkSession, root: str, name: str) -> list[tuple[str, list[str]]]:
+    """The replacements noted for a table that have not been carried out to their end."""
+    return [tuple(row) for row in _read_if_written(spark, _pending(root, name), PENDING).collect()]
+
+
+def write_notes(spark: SparkSession, root: str, name: str, notes: list[tuple[str, list[str]]]) -> None:
+    """Note replacements for a table, in place of those noted before."""
+    spark.createDataFrame(notes, PENDING).coalesce(1).write.mode("overwrite").parquet(_pending(root, name))
+
+
 def finish_replacement(spark: SparkSession, root: str, name: str) -> None:
     """Carry out the replacement noted for a table, if any; doing so again changes nothing."""
-    notes = _read_if_written(spark, _pending(root, name), PENDING).collect()
+    notes = read_notes(spark, root, name)
     for staged, emptied in notes:
         schema = T.StructType([*schemas.TABLE_SCHEMAS[name].fields, T.StructField("delivery", T.StringType())])
         rows = spark.read.schema(schema).parquet(staged).select(*schema.fieldNames())
@@ -155,7 +173,7 @@ def finish_replacement(spark: SparkSession, root: str, name: str) -> None:
         for delivery in emptied:
             empty_partition(spark, root, name, delivery=delivery)
     if notes:
-        spark.createDataFrame([], PENDING).write.mode("overwrite").parquet(_pending(root, name))
+        write_notes(spark, root, name, [])
 
 
 def append_delivery(rows: DataFrame, path: str, delivery_id: str) -> None:
@@ -189,7 +207,7 @@ def write_concurrently(writes) -> None:
     from concurrent.futures import ThreadPoolExecutor
 
     writes = list(writes)
-    with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+    with ThreadPoolExecutor(max_workers=min(16, max(1, len(writes)))) as pool:
         futures = [pool.submit(w) for w in writes]
     errors = [f.exception() for f in futures if f.exception() is not None]
     if errors:
