@@ -15,6 +15,7 @@ from fleetlens.functions.timecols import (
     MICROS_PER_HOUR,
     MICROS_PER_MINUTE,
     seconds_between,
+    utc_date,
     utc_floor,
     utc_minute,
     whole_units_between,
@@ -22,6 +23,8 @@ from fleetlens.functions.timecols import (
 from fleetlens.operators.scale import ordered_prefix_sum
 from fleetlens.schemas import IDENTITY
 
+SLOTS_AT_ONCE = 150_000  # sums per minute that one task spreads over their windows
+
 
 def identity_usage(silver: DataFrame) -> DataFrame:
     """Per server_id and identity (name, type, location): first and last use and reading count."""
@@ -143,6 +146,45 @@ def flagged_minutes(silver: DataFrame) -> DataFrame:
     )
 
 
+def cpu_by_slot(silver: DataFrame, slot_minutes: int = 1) -> DataFrame:
+    """``(server_id, slot, readings, sum_cpu)``: CPU readings summed per server and time slot."""
+    return (
+        silver.where(F.col("cpu_usage").isNotNull())
+        .groupBy("server_id", utc_floor("timestamp", slot_minutes * MICROS_PER_MINUTE).alias("slot"))
+        .agg(F.count(F.lit(1)).alias("readings"), F.sum("cpu_usage").alias("sum_cpu"))
+    )
+
+
+def averages_by_window(slots: DataFrame, rows: int, window_minutes: int = 5) -> DataFrame:
+    """Moving averages and their UTC ``metric_date`` from about ``rows`` sums per minute, in one or more parts.
+
+    The sums are gathered by day and server, and each then feeds the windows that contain it. So
+    they are shuffled once, not once for every window, and a file of the result holds few days.
+    """
+    reach = window_minutes - 1
+    starts = F.transform(
+        F.sequence(F.lit(0), F.lit(reach)), lambda k: F.timestamp_micros(F.unix_micros("slot") - k * F.lit(MICROS_PER_MINUTE))
+    )
+    earliest = F.timestamp_micros(F.unix_micros("slot") - reach * MICROS_PER_MINUTE)
+    days = F.explode(F.sequence(utc_date(earliest), utc_date("slot"))).alias("metric_date")
+    return (
+        slots.select("server_id", "slot", "readings", "sum_cpu", days)
+        .repartitionByRange(1 + rows // SLOTS_AT_ONCE, "metric_date", "server_id")
+        .select("server_id", "metric_date", "readings", "sum_cpu", F.explode(starts).alias("window_start"))
+        .where(utc_date("window_start") == F.col("metric_date"))
+        .groupBy("server_id", "metric_date", "window_start")
+        .agg(F.sum("readings").cast("long").alias("readings"), F.sum("sum_cpu").alias("_sum"))
+        .select(
+            "server_id",
+            "window_start",
+            F.timestamp_micros(F.unix_micros("window_start") + window_minutes * MICROS_PER_MINUTE).alias("window_end"),
+            "readings",
+            (F.col("_sum") / F.col("readings")).alias("avg_cpu"),
+            "metric_date",
+        )
+    )
+
+
 def sliding_cpu(silver: DataFrame, window_minutes: int = 5, slide_minutes: int = 1) -> DataFrame:
     """Moving CPU average per server over ``window_minutes`` windows advancing every ``slide_minutes``.
 
@@ -152,18 +194,13 @@ def sliding_cpu(silver: DataFrame, window_minutes: int = 5, slide_minutes: int =
     """
     if window_minutes % slide_minutes:
         raise ValueError("window length must be a multiple of the slide")
-    per_minute = (
-        silver.where(F.col("cpu_usage").isNotNull())
-        .groupBy("server_id", utc_floor("timestamp", slide_minutes * MICROS_PER_MINUTE).alias("_slot"))
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum("cpu_usage").alias("_sum"))
-    )
     steps = window_minutes // slide_minutes
-    expanded = per_minute.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(steps - 1)))).withColumn(
-        "window_start", F.timestamp_micros(F.unix_micros("_slot") - F.col("_k") * (slide_minutes * MICROS_PER_MINUTE))
+    expanded = cpu_by_slot(silver, slide_minutes).withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(steps - 1)))).withColumn(
+        "window_start", F.timestamp_micros(F.unix_micros("slot") - F.col("_k") * (slide_minutes * MICROS_PER_MINUTE))
     )
     return (
         expanded.groupBy("server_id", "window_start")
-        .agg(F.sum("_n").cast("long").alias("readings"), F.sum("_sum").alias("_sum"))
+        .agg(F.sum("readings").cast("long").alias("readings"), F.sum("sum_cpu").alias("_sum"))
         .select(
             "server_id",
             "window_start",
