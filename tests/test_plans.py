@@ -3,8 +3,11 @@
 import contextlib
 import io
 
-from fleetlens.operators import reports
+from pyspark.sql import functions as F
+
+from fleetlens.operators import gold, reports, silver
 from fleetlens.plans import layers, quality, reports_history
+from fleetlens.sources import tables
 
 
 def plan_text(df) -> str:
@@ -47,3 +50,17 @@ def test_single_slice_top_k_is_take_ordered(spark, data_dir):
     health = layers.health_table(spark, f"{data_dir}/sf0.001")
     text = plan_text(reports.worst_servers(health))
     assert "TakeOrderedAndProject" in text
+
+
+def test_readings_of_few_days_are_written_where_they_are(spark, data_dir, monkeypatch):
+    readings = silver.silver_readings(tables.read_bronze(spark, f"{data_dir}/sf0.001"))
+    assert "Exchange" not in plan_tree(tables.by_day(readings))
+    monkeypatch.setattr(tables, "FEW_DAYS", 2)
+    assert "Exchange" in plan_tree(tables.by_day(readings))
+
+
+def test_figures_of_a_servers_day_lie_together(spark, data_dir):
+    readings = silver.silver_readings(tables.read_bronze(spark, f"{data_dir}/sf0.001"))
+    dealt = tables.in_date_order(gold.partial_rollup(readings)).withColumn("part", F.spark_partition_id())
+    parts = dealt.groupBy("metric_date", "server_id").agg(F.count_distinct("part").alias("n"))
+    assert parts.where("n > 1").isEmpty()
