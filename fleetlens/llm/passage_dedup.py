@@ -45,7 +45,7 @@ GAP_COST = 0.04  # per word skipped in either text
 REACH = 60  # words around a chain that alignment may add
 DRIFT = 16  # words that may be added or left out between two matches that support each other
 MIN_MATCHES = 3  # fewer are chance: the shortest passages have about ten
-CHARS_PER_BIN = 4_000_000
+CHARS_PER_BIN = 16_000_000  # in small bins a text has few seeds each, and its id is stored anew in every one
 TEXTS_SEEDED, TEXTS_ALIGNED = 4_000, 500  # texts handled at a time
 WORD = re.compile(rb"[^ \t-\r]+")
 
@@ -73,6 +73,15 @@ def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([grams[single], pairs[double]]), np.concatenate([single, -1 - double]).astype(np.int32)
 
 
+def halves(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """32-bit places as low and high 16 bits. The high ones are nearly all 0 or -1, so they compress well."""
+    return places.astype(np.int16), (places >> 16).astype(np.int16)
+
+
+def joined(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    return high.astype(np.int32) << 16 | low.view(np.uint16)
+
+
 def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     """Chains of ``(position, earlier position)`` that rise in both, best first; each match is in one."""
     matches = sorted(matches)
@@ -214,19 +223,19 @@ def _matches(marked: DataFrame, bins: int) -> DataFrame:
             lists = [
                 batch.column("doc_id").take(pa.array(owners[order])),
                 pa.array((keys[order] >> np.uint64(2)).astype(np.uint32).view(np.int32)),
-                pa.array(places[order]),
+                *(pa.array(half) for half in halves(places[order])),
             ]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(bins, dtype=np.int32)), *(pa.ListArray.from_arrays(pa.array(ends), v) for v in lists)],
-                names=["bin", "doc_id", "seed", "at"],
+                names=["bin", "doc_id", "seed", "low", "high"],
             )
 
     def match(table: pa.Table) -> pa.Table:
-        ids, keys, at = (table.column(name).combine_chunks().flatten() for name in ("doc_id", "seed", "at"))
+        ids, keys, low, high = (table.column(name).combine_chunks().flatten() for name in ("doc_id", "seed", "low", "high"))
         coded = ids.dictionary_encode()
         rank = np.empty(len(coded.dictionary), np.int64)
         rank[pc.sort_indices(coded.dictionary).to_numpy()] = np.arange(len(rank))
-        owner, keys, at = rank[coded.indices.to_numpy()], keys.to_numpy(), at.to_numpy()
+        owner, keys, at = rank[coded.indices.to_numpy()], keys.to_numpy(), joined(low.to_numpy(), high.to_numpy())
         order = np.lexsort((at, owner, keys))
         owner, keys, at = owner[order], keys[order], at[order]
         fresh_key = np.concatenate((np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1]))
@@ -246,7 +255,7 @@ def _matches(marked: DataFrame, bins: int) -> DataFrame:
         here, there = (ids.take(pa.array(order[np.concatenate((x, x[pair]))])) for x in (here, there))
         return pa.table([here, there, pa.array(a), pa.array(b)], names=["doc_id", "source", "at", "source_at"])
 
-    binned = marked.mapInArrow(run, f"bin int, doc_id array<{kind}>, seed array<int>, at array<int>")
+    binned = marked.mapInArrow(run, f"bin int, doc_id array<{kind}>, seed array<int>, low array<short>, high array<short>")
     found = binned.groupBy("bin").applyInArrow(match, f"doc_id {kind}, source {kind}, at int, source_at int")
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("source", "at", "source_at")).alias("matches"))
 

@@ -259,3 +259,14 @@ def test_near_deduplication_keeps_different_texts_without_or_under_one_id(spark)
     kept = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
     assert {(row.doc_id, row.text) for row in kept} == {(5, one), (None, two), (7, three), (7, four)}
     assert len(kept) == 4
+
+
+def test_places_of_seeds_survive_being_stored_in_halves():
+    import numpy as np
+
+    from fleetlens.llm.passage_dedup import halves, joined
+
+    places = np.array([0, 1, 32_767, 32_768, 65_535, 65_536, 2**31 - 1, -1, -32_768, -32_769, -65_537, -(2**31)], np.int32)
+    low, high = halves(places)
+    assert low.dtype == high.dtype == np.int16
+    assert joined(low, high).tolist() == places.tolist()
