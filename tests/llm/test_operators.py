@@ -233,6 +233,27 @@ def test_language_model_scores_every_row(spark, docs):
     got = language_model.score_documents(docs, docs.where("doc_id < 20"), vocabulary_path()).collect()
     assert len(got) == docs.count()
     assert all(row.score < 0 and row.base_score < 0 and row.n_known <= row.n_tokens for row in got)
+    again = language_model.score_documents(docs, F.col("doc_id") < 20, vocabulary_path()).collect()
+    rounded = lambda rows: sorted((str(row.doc_id), row.n_known, row.train_tokens, round(row.base_score, 6)) for row in rows)
+    assert rounded(again) == rounded(got)
+
+
+def test_language_model_learns_from_every_word(spark):
+    # Made up: one text is much longer than the others, and its frequent word is only in its last part.
+    texts = [*(prose(n, 30) for n in range(20)), prose(1, 3000) + " late" * 600, "", None]
+    tokens = sum(len((text or "").split()) + 1 for text in texts)
+    docs = spark.createDataFrame([(text,) for text in texts], "text string").repartition(3)
+    counts = language_model.word_counts(docs)
+    late = int(language_model.word_keys([b"late"])[0])
+    assert counts.orderBy(F.desc("n")).first() == (late, 600)
+    units = language_model.Units({bytes([n]): n for n in range(256)}, np.array([late]))
+    corpus = language_model.written(docs, units, (np.array([late]), np.zeros(1))).withColumn("row", F.monotonically_increasing_id()).cache()
+    pairs = language_model.pair_counts(corpus)
+    assert pairs[language_model.END + 1, language_model.END + 1] == 599
+    model = language_model.fit(pairs, units.opens)
+    trained, seen = language_model.train(model, corpus)
+    assert seen == tokens == counts.agg(F.sum("n")).first()[0]
+    assert np.abs(trained.weights["out"]).max() > 0
 
 
 def test_pipeline_keeps_one_of_each_and_its_columns(spark):
