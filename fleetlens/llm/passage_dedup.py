@@ -196,7 +196,7 @@ def _copies(docs: DataFrame) -> DataFrame:
 
 
 def _matches(marked: DataFrame, bins: int) -> DataFrame:
-    """``(doc_id, matches)``: where each document shares seeds with earlier ones.
+    """``(doc_id, matches)``: where each document shares seeds with earlier ones, places as in ``seeds``.
 
     Seeds travel in ``bins`` by hash, many to a row, and each bin is sorted as a whole.
     """
@@ -249,17 +249,22 @@ def _matches(marked: DataFrame, bins: int) -> DataFrame:
         here, there = np.concatenate((index[later], index[again])), np.concatenate((first[later], before[again]))
         same = (at[here] < 0) == (at[there] < 0)
         here, there = here[same], there[same]
-        pair = at[here] < 0
-        a, b = (np.where(pair, -1 - at[n], at[n]) for n in (here, there))
-        a, b = (np.concatenate((x, x[pair] + SPREAD)).astype(np.int32) for x in (a, b))
-        here, there = (ids.take(pa.array(order[np.concatenate((x, x[pair]))])) for x in (here, there))
-        return pa.table([here, there, pa.array(a), pa.array(b)], names=["doc_id", "source", "at", "source_at"])
+        sides = (ids.take(pa.array(order[n])) for n in (here, there))
+        return pa.table([*sides, pa.array(at[here]), pa.array(at[there])], names=["doc_id", "source", "at", "source_at"])
 
     binned = marked.mapInArrow(run, f"bin int, doc_id array<{kind}>, seed array<int>, low array<short>, high array<short>")
     found = binned.groupBy("bin").applyInArrow(match, f"doc_id {kind}, source {kind}, at int, source_at int")
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("source", "at", "source_at")).alias("matches"))
 
 
+def both_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Matches as positions, two for each matched pair, and the index of the match that each comes from."""
+    pair = np.flatnonzero(a < 0)
+    a, b = (np.where(x < 0, -1 - x, x) for x in (a, b))
+    a, b = (np.concatenate((x, x[pair] + SPREAD)) for x in (a, b))
+    return a, b, np.concatenate((np.arange(len(a) - len(pair)), pair))
+
+
 def _chained(matches: DataFrame) -> DataFrame:
     """``(doc_id, source, chain)`` for every chain of at least ``MIN_MATCHES`` matches."""
     pairs = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32())]))
@@ -270,7 +275,8 @@ def _chained(matches: DataFrame) -> DataFrame:
             rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
             ids, a, b = lists.flatten().flatten()
             codes = ids.dictionary_encode().indices.to_numpy()
-            a, b = a.to_numpy(), b.to_numpy()
+            a, b, match = both_ends(a.to_numpy(), b.to_numpy())
+            rows, codes = rows[match], codes[match]
             # Matches that no other one supports are left out before the costly part.
             order = np.lexsort((a, b - a, codes, rows))
             near = (np.diff(rows[order]) == 0) & (np.diff(codes[order]) == 0) & (np.diff((b - a)[order]) <= DRIFT)
@@ -281,7 +287,7 @@ def _chained(matches: DataFrame) -> DataFrame:
                 for chain in chains(list(set(zip(a[group].tolist(), b[group].tolist(), strict=True)))):
                     if len(chain) >= MIN_MATCHES:
                         owners.append(rows[group[0]])
-                        sources.append(group[0])
+                        sources.append(match[group[0]])
                         found.append([{"a": x, "b": y} for x, y in chain])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(owners, pa.int64())), ids.take(pa.array(sources, pa.int64())), pa.array(found, pairs)],
