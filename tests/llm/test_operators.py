@@ -148,6 +148,24 @@ def test_passages_with_evenly_changed_words_are_found(spark):
     assert all(found[100 + n] == [(0, 63, n)] for n in range(20))
 
 
+def test_no_short_passage_is_missed_however_its_words_are_changed(spark):
+    rows = []
+    for n in range(500):
+        passage = [f"p{n}-{k}" for k in range(50)]
+        rows += [(n, " ".join(passage)), (1000 + n, " ".join("new" if k % 5 == 4 else w for k, w in enumerate(passage)))]
+    found = passages(spark, rows)
+    assert [n for n in range(500) if found[1000 + n] != [(0, 50, n)]] == []
+
+
+def test_stretches_of_one_repeated_word_are_found(spark):
+    rows = []
+    for n in range(0, 40, 2):
+        own = [" ".join(f"{side}{n}-{k}" for k in range(20)) for side in "xy"]
+        rows += [(n, f"{own[0]} " + f"again{n} " * 60), (n + 1, f"{own[1]} " + f"again{n} " * 60)]
+    found = passages(spark, rows)
+    assert all(found[n + 1] == [(20, 80, n)] for n in range(0, 40, 2))
+
+
 def test_whole_passages_are_found_where_earlier_documents_have_the_parts(spark):
     rows = []
     for n in range(0, 200, 10):
