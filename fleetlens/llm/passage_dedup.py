@@ -139,8 +139,8 @@ def common_words(left: list[bytes], right: list[bytes]) -> list[int]:
     full = (1 << len(right)) - 1
     rows, bits = [], full
     for word in left:
-        same = bits & places.get(word, 0)
-        bits = ((bits + same) | (bits - same)) & full
+        if same := bits & places.get(word, 0):
+            bits = ((bits + same) | (bits - same)) & full
         rows.append(bits)
     out, a, b = [], len(left), len(right)
     while a and b:
@@ -360,6 +360,9 @@ def _chained(marked: DataFrame, bins: int) -> DataFrame:
         new = fresh(owner[order], source[order], (b - a)[order], a[order] - index)
         run = index - np.maximum.accumulate(np.where(new, index, 0))
         order = order[(run < MIN_MATCHES) | (run % K == 0) | np.append(new[1:], True)]
+        # Too few matches with one document make no chain.
+        sizes = np.diff(np.flatnonzero(fresh(owner[order], source[order])), append=len(order))
+        order = order[np.repeat(sizes >= MIN_MATCHES, sizes)]
         owners, sources, found = [], [], ([], [])
         for group in np.split(order, np.flatnonzero(fresh(owner[order], source[order]))[1:]) if len(order) else []:
             for matches in chains(list(zip(a[group].tolist(), b[group].tolist(), strict=True))):
